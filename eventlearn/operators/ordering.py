@@ -1,12 +1,14 @@
-"""Exact, gapless numbering without a single-task window.
+"""Exact, gapless numbering that stays distributed at any size.
 
 ``Window.orderBy(...)`` with no partition key moves every row into one task.
-These operators give the same numbers at any data size: rows are range
-partitioned on the sort key, each partition numbers its rows locally, and a
-small table of per-partition counts (one row per partition and group) turns
-local numbers into global ones.  The range-partitioned table is checkpointed
-once, so the partition bounds that the counts describe are the bounds the
-numbers were taken from, even if executors are lost and tasks rerun.
+``row_numbers`` first counts its input.  Below ``SINGLE_TASK_ROW_LIMIT`` rows
+(a proven bound: that many keys sort in one task in well under a second) it
+uses the plain window.  Above it, rows are range partitioned on the sort key,
+each partition numbers its rows locally, and a small table of per-partition
+counts (one row per partition and group) turns local numbers into global
+ones.  The range-partitioned table is written once to the shared work folder,
+so the partition bounds the counts describe are the bounds the numbers were
+taken from, even if executors are lost and tasks rerun.
 """
 
 from __future__ import annotations
@@ -16,7 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlearn.session import checkpoint_dir
+from eventlearn.session import fresh_work_path
+
+# Largest input numbered by a single-task window.
+SINGLE_TASK_ROW_LIMIT = 1_000_000
 
 
 def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -31,17 +36,26 @@ def _partitions_for(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def row_numbers(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (),
-                out: str = "row_number", num_partitions: int | None = None) -> DataFrame:
+                out: str = "row_number", num_partitions: int | None = None,
+                single_task_limit: int | None = None) -> DataFrame:
     """Add ``out``: 0-based rank of each row within its group, by ``order_by``.
 
     The order must be total (ties make the numbering arbitrary, as in SQL).
     Groups may be few and huge: one group holding a third of all rows is
     spread over many range partitions rather than one task.
     """
-    checkpoint_dir(df.sparkSession)
     group_by = list(group_by)
-    keys = group_by + list(order_by)
-    n = _partitions_for(df, num_partitions)
+    limit = SINGLE_TASK_ROW_LIMIT if single_task_limit is None else single_task_limit
+    if df.count() <= limit:
+        spec = (Window.partitionBy(*group_by) if group_by else Window).orderBy(*_as_cols(order_by))
+        return df.withColumn(out, (F.row_number().over(spec) - 1).cast("bigint"))
+    return _range_row_numbers(df, list(order_by), group_by, out, _partitions_for(df, num_partitions))
+
+
+def _range_row_numbers(df: DataFrame, order_by: list[str], group_by: list[str], out: str,
+                       n: int) -> DataFrame:
+    spark = df.sparkSession
+    keys = group_by + order_by
     pid = F.spark_partition_id()
     ranged = (
         df.repartitionByRange(n, *_as_cols(keys))
@@ -50,7 +64,10 @@ def row_numbers(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str]
         # monotonically_increasing_id is (partition id << 33) + record number in
         # the partition; taken right after the local sort it is the local rank.
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33))
-    ).checkpoint(eager=True)
+    )
+    path = fresh_work_path(spark, "ranked")
+    ranged.write.parquet(path)
+    ranged = spark.read.parquet(path)
     stats = ranged.groupBy("_pid", *group_by).agg(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = (Window.partitionBy(*group_by) if group_by else Window).orderBy("_pid").rowsBetween(
@@ -66,7 +83,7 @@ def row_numbers(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str]
 
 
 def dense_codes(df: DataFrame, value_col: str, code_col: str = "code",
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, single_task_limit: int | None = None) -> DataFrame:
     """Map the distinct non-null values of ``value_col`` to 0..k-1 in natural order.
 
     Numbers sort numerically (negative first) and strings by code point, so
@@ -74,7 +91,8 @@ def dense_codes(df: DataFrame, value_col: str, code_col: str = "code",
     ``(value_col, code_col INT)``.
     """
     distinct = df.select(value_col).where(F.col(value_col).isNotNull()).distinct()
-    coded = row_numbers(distinct, [value_col], out=code_col, num_partitions=num_partitions)
+    coded = row_numbers(distinct, [value_col], out=code_col, num_partitions=num_partitions,
+                        single_task_limit=single_task_limit)
     return coded.select(value_col, F.col(code_col).cast("int").alias(code_col))
 
 

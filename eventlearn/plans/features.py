@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,9 +80,10 @@ def fit_dictionaries(t: Tables) -> FeatureDictionaries:
         "label": label_codes(t.app_labels, t.app_events),
         "group": group_codes(t.train),
     }
-    # a reliable checkpoint: the codes are reused by every block and split
-    frames = {k: v.checkpoint(eager=True) for k, v in frames.items()}
-    widths = {k: _size(v) for k, v in frames.items()}
+    # reused by every block and split; the lineage is deterministic, so a lost
+    # cached block is recomputed to the same codes
+    frames = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in frames.items()}
+    widths = {k: v.count() for k, v in frames.items()}
     return FeatureDictionaries(widths=widths, **frames)
 
 
@@ -173,13 +175,6 @@ def build_feature_matrix(t: Tables, dicts: FeatureDictionaries | None = None) ->
 
 # ---- jobs -------------------------------------------------------------------
 
-def _block_job(spark: SparkSession, data_dir: str, block: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    dicts = fit_dictionaries(t)
-    blocks = build_blocks(t, dicts)
-    return getattr(blocks, block).select("split", "device_id", "code", "value")
-
-
 def brand_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 1.0 at the brand code for every split device with a phone brand."""
     t = Tables(spark, data_dir)
@@ -220,7 +215,7 @@ def device_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = Tables(spark, data_dir)
     features, dicts = build_feature_matrix(t)
-    features = features.checkpoint(eager=True)
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
     out = work_path(spark, "features", stable_key(data_dir))
     for split in ("train", "test"):
         write_libsvm(features.where(F.col("split") == split), f"{out}/{split}", dicts.width)
@@ -323,3 +318,120 @@ def block_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     out = grid.join(nnz, ["split", "block"], "left")
     return out.select("split", "block", F.col("rows").cast("bigint"), F.col("width").cast("int"),
                       F.col("offset").cast("int"), F.coalesce("nonzeros", F.lit(0)).cast("bigint").alias("nonzeros"))
+
+
+# ---- reference SQL ----------------------------------------------------------
+
+_SPLITS_SQL = """
+splits AS (
+  SELECT 'train' AS split, device_id, (row_number() OVER () - 1)::BIGINT AS row_id, "group" FROM gender_age_train
+  UNION ALL
+  SELECT 'test', device_id, (row_number() OVER () - 1)::BIGINT, NULL FROM gender_age_test
+),
+phone_pos AS (SELECT *, row_number() OVER () - 1 AS position FROM phone_brand_device_model),
+phone_first AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY position) AS k FROM phone_pos)
+  WHERE k = 1
+),
+brand_dict AS (
+  SELECT phone_brand, (row_number() OVER (ORDER BY phone_brand) - 1)::INTEGER AS code
+  FROM (SELECT DISTINCT phone_brand FROM phone_first WHERE phone_brand IS NOT NULL)
+),
+model_dict AS (
+  SELECT device_model, (row_number() OVER (ORDER BY device_model) - 1)::INTEGER AS code
+  FROM (SELECT DISTINCT device_model FROM phone_first WHERE device_model IS NOT NULL)
+),
+app_dict AS (
+  SELECT app_id, (row_number() OVER (ORDER BY app_id) - 1)::INTEGER AS code
+  FROM (SELECT DISTINCT app_id FROM app_events)
+),
+label_dict AS (
+  SELECT label_id, (row_number() OVER (ORDER BY label_id) - 1)::INTEGER AS code
+  FROM (SELECT DISTINCT label_id FROM app_labels WHERE app_id IN (SELECT app_id FROM app_events))
+),
+group_dict AS (
+  SELECT "group", (row_number() OVER (ORDER BY "group") - 1)::INTEGER AS code
+  FROM (SELECT DISTINCT "group" FROM gender_age_train)
+),
+dev_app AS (
+  SELECT e.device_id, a.app_id, COUNT(*) AS n
+  FROM app_events a JOIN (SELECT DISTINCT event_id, device_id FROM device_events) e USING (event_id)
+  GROUP BY e.device_id, a.app_id
+),
+dev_label AS (
+  SELECT p.device_id, l.label_id, COUNT(*) AS n
+  FROM (SELECT DISTINCT device_id, app_id FROM dev_app) p JOIN app_labels l USING (app_id)
+  GROUP BY p.device_id, l.label_id
+),
+brand_block AS (
+  SELECT s.split, s.device_id, b.code, 1.0::DOUBLE AS value
+  FROM splits s JOIN phone_first p USING (device_id) JOIN brand_dict b USING (phone_brand)
+),
+model_block AS (
+  SELECT s.split, s.device_id, m.code, 1.0::DOUBLE AS value
+  FROM splits s JOIN phone_first p USING (device_id) JOIN model_dict m USING (device_model)
+),
+app_block AS (
+  SELECT s.split, s.device_id, d.code, log2(1 + c.n) AS value
+  FROM dev_app c JOIN splits s USING (device_id) JOIN app_dict d USING (app_id)
+),
+label_block AS (
+  SELECT s.split, s.device_id, d.code, log2(1 + c.n) AS value
+  FROM dev_label c JOIN splits s USING (device_id) JOIN label_dict d USING (label_id)
+)"""
+
+BRAND_ONE_HOT_SQL = f"WITH {_SPLITS_SQL}\nSELECT split, device_id, code, value FROM brand_block"
+MODEL_ONE_HOT_SQL = f"WITH {_SPLITS_SQL}\nSELECT split, device_id, code, value FROM model_block"
+APP_BAG_BLOCK_SQL = f"WITH {_SPLITS_SQL}\nSELECT split, device_id, code, value FROM app_block"
+LABEL_BAG_BLOCK_SQL = f"WITH {_SPLITS_SQL}\nSELECT split, device_id, code, value FROM label_block"
+
+DEVICE_FEATURE_MATRIX_SQL = f"""WITH {_SPLITS_SQL},
+widths AS (
+  SELECT (SELECT COUNT(*) FROM brand_dict) AS wb, (SELECT COUNT(*) FROM model_dict) AS wm,
+         (SELECT COUNT(*) FROM app_dict) AS wa
+),
+entries AS (
+  SELECT split, device_id, code AS idx, value FROM brand_block
+  UNION ALL SELECT split, device_id, code + (SELECT wb FROM widths), value FROM model_block
+  UNION ALL SELECT split, device_id, code + (SELECT wb + wm FROM widths), value FROM app_block
+  UNION ALL SELECT split, device_id, code + (SELECT wb + wm + wa FROM widths), value FROM label_block
+),
+vectors AS (
+  SELECT split, device_id, list(idx::INTEGER ORDER BY idx) AS indices, list(value ORDER BY idx) AS "values"
+  FROM entries GROUP BY split, device_id
+)
+SELECT s.split, s.device_id, s.row_id, g.code AS label,
+       coalesce(v.indices, []::INTEGER[]) AS indices, coalesce(v."values", []::DOUBLE[]) AS "values"
+FROM splits s
+LEFT JOIN group_dict g USING ("group")
+LEFT JOIN vectors v ON v.split = s.split AND v.device_id = s.device_id
+"""
+
+BLOCK_SHAPES_SQL = f"""WITH {_SPLITS_SQL},
+layout AS (
+  SELECT 'brand' AS block, (SELECT COUNT(*) FROM brand_dict)::INTEGER AS width
+  UNION ALL SELECT 'model', (SELECT COUNT(*) FROM model_dict)::INTEGER
+  UNION ALL SELECT 'app', (SELECT COUNT(*) FROM app_dict)::INTEGER
+  UNION ALL SELECT 'label', (SELECT COUNT(*) FROM label_dict)::INTEGER
+),
+placed AS (
+  SELECT block, width,
+         (coalesce(SUM(width) OVER (ORDER BY CASE block WHEN 'brand' THEN 0 WHEN 'model' THEN 1
+                                                          WHEN 'app' THEN 2 ELSE 3 END
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))::INTEGER AS "offset"
+  FROM layout
+  UNION ALL SELECT 'all', (SELECT SUM(width) FROM layout)::INTEGER, 0
+),
+nnz AS (
+  SELECT split, 'brand' AS block, COUNT(*) AS nonzeros FROM brand_block GROUP BY split
+  UNION ALL SELECT split, 'model', COUNT(*) FROM model_block GROUP BY split
+  UNION ALL SELECT split, 'app', COUNT(*) FROM app_block GROUP BY split
+  UNION ALL SELECT split, 'label', COUNT(*) FROM label_block GROUP BY split
+),
+rows AS (SELECT split, COUNT(*) AS rows FROM splits GROUP BY split)
+SELECT r.split, p.block, r.rows::BIGINT AS rows, p.width, p."offset",
+       coalesce(CASE WHEN p.block = 'all' THEN (SELECT SUM(nonzeros) FROM nnz WHERE nnz.split = r.split)
+                     ELSE (SELECT nonzeros FROM nnz WHERE nnz.split = r.split AND nnz.block = p.block) END,
+                0)::BIGINT AS nonzeros
+FROM rows r, placed p
+"""
