@@ -107,3 +107,27 @@ def first_rows(df: DataFrame, key: Sequence[str], order_col: str, keep: Sequence
     picked = df.groupBy(*key).agg(packed)
     return picked.select(*key, *[F.col(f"_first.{c}").alias(c) for c in keep],
                          F.col("_first._o").alias(order_col))
+
+
+def prefix_max(df: DataFrame, order_by: Sequence[str], value: str, out: str,
+               num_partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the maximum of ``value`` over all rows strictly before each row.
+
+    Global order is ``order_by`` (total).  Rows are range partitioned once and
+    the partitioned table is written to the work folder; each partition takes a
+    running maximum of its own rows, and a table of one maximum per partition
+    supplies what came before the partition.  No task sees more than its range.
+    """
+    spark = df.sparkSession
+    n = _partitions_for(df, num_partitions)
+    ranged = df.repartitionByRange(n, *_as_cols(order_by)).withColumn("_pid", F.spark_partition_id())
+    path = fresh_work_path(spark, "scanned")
+    ranged.write.parquet(path)
+    ranged = spark.read.parquet(path)
+    inside = Window.partitionBy("_pid").orderBy(*_as_cols(order_by)).rowsBetween(Window.unboundedPreceding, -1)
+    per_part = ranged.groupBy("_pid").agg(F.max(value).alias("_pmax"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition: a proven bound, safe to broadcast
+    carried = F.broadcast(per_part.select("_pid", F.max("_pmax").over(before).alias("_carry")))
+    scanned = ranged.withColumn("_inner", F.max(value).over(inside)).join(carried, "_pid")
+    return scanned.withColumn(out, F.greatest("_inner", "_carry")).drop("_pid", "_inner", "_carry")
