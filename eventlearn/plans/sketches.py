@@ -41,7 +41,6 @@ def approx_distinct_devices_per_app(spark: SparkSession, data_dir: str) -> DataF
     return est.select("app_id", F.col("devices_estimate").cast("bigint"))
 
 
-APPROX_DISTINCT_DEVICES_PER_APP_SQL = None  # estimates; checked against exact counts in tests
 
 
 def approx_events_per_device_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
