@@ -435,3 +435,28 @@ SELECT r.split, p.block, r.rows::BIGINT AS rows, p.width, p."offset",
                 0)::BIGINT AS nonzeros
 FROM rows r, placed p
 """
+
+
+def libsvm_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each split of the feature matrix as LibSVM and read it back with the full width.
+
+    Lines carry no device id; each line's 0-based position within its split is
+    its row_id, which joins it back to the device.  The result should hold the
+    written indices and values exactly.
+    """
+    from eventlearn.session import fresh_work_path
+    from eventlearn.sources.formats import read_libsvm, write_libsvm
+
+    t = Tables(spark, data_dir)
+    features, dicts = build_feature_matrix(t)
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    out = fresh_work_path(spark, "libsvm")
+    parts = []
+    for split in ("train", "test"):
+        rows = features.where(F.col("split") == split)
+        write_libsvm(rows, f"{out}/{split}", dicts.width)
+        back = read_libsvm(spark, f"{out}/{split}", dicts.width)
+        parts.append(back.join(rows.select("row_id", "device_id"), "row_id").select(
+            F.lit(split).alias("split"), "row_id", "device_id", F.col("label").cast("double").alias("label"),
+            F.col("width").cast("int").alias("width"), "indices", "values"))
+    return parts[0].unionByName(parts[1])
