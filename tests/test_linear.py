@@ -48,3 +48,34 @@ def test_logistic_regression_beats_class_prior(spark, data_root):
     loss = pooled_and_fold_losses(scored, round_to=None).where("fold = 0").first()["log_loss"]
     prior = targets.prior_log_loss(spark, data_dir).where("fold = 0").first()["log_loss"]
     assert loss < prior - 0.01
+
+
+def test_gender_and_age_models_beat_constant_guesses(spark, data_root):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.functions import vector_to_array
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    train, test = linear.gender_and_age_data(spark, data_dir)
+    male = linear.out_of_fold_predictions(train, linear.gender_model, "probability").withColumn(
+        "score", vector_to_array("score")[1])
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="male").evaluate(male)
+    assert auc >= 0.55
+    age = linear.out_of_fold_predictions(train, linear.age_model, "prediction")
+    median = train.approxQuantile("age", [0.5], 0.0)[0]
+    model_mae = age.select(F.avg(F.abs(F.col("score") - F.col("age")))).first()[0]
+    median_mae = train.select(F.avg(F.abs(F.col("age") - median))).first()[0]
+    assert model_mae < median_mae
+
+
+def test_gender_and_age_outputs_cover_every_test_device(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    tests = spark.read.parquet(os.path.join(data_dir, "gender_age_test.parquet")).select("device_id").distinct()
+    ages = linear.age_regression(spark, data_dir)
+    male = linear.gender_classifier(spark, data_dir)
+    ages_in = spark.read.parquet(os.path.join(data_dir, "gender_age_train.parquet")).agg(
+        F.min("age"), F.max("age")).first()
+    assert ages.join(tests, "device_id", "left_anti").count() == 0
+    assert tests.join(ages, "device_id", "left_anti").count() == 0
+    assert ages.where((F.col("age_estimate") < ages_in[0]) | (F.col("age_estimate") > ages_in[1])).count() == 0
+    assert male.where((F.col("p_male") < 0) | (F.col("p_male") > 1) | F.col("p_male").isNull()).count() == 0
+    assert tests.join(male, "device_id", "left_anti").count() == 0
