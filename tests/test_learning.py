@@ -111,3 +111,27 @@ def test_prior_log_loss_laws(spark, data_root):
     assert out.loc[0, "rows"] == len(folds) == out.loc[[1, 2, 3, 4, 5], "rows"].sum()
     weighted = (out.loc[[1, 2, 3, 4, 5], "rows"] * out.loc[[1, 2, 3, 4, 5], "log_loss"]).sum() / len(folds)
     assert math.isclose(weighted, out.loc[0, "log_loss"], rel_tol=1e-9)
+
+
+def test_saved_model_scores_like_the_fitted_one(spark, data_root):
+    from eventlearn.plans import training
+    from eventlearn.session import fresh_work_path
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    params = ForestParams(n_trees=20, max_depth=8, seed=2016)
+    path = fresh_work_path(spark, "saved-model-test")
+    training.save_model(spark, data_dir, path, params)
+    loaded = training.score_saved_model(spark, data_dir, path, params)
+    # the same forest scored straight from the fitting step's node table
+    data = training.load_training_data(Tables(spark, data_dir))
+    nodes = spark.read.parquet(f"{path}/forest")
+    rows = data.test.select(F.lit(0).alias("fit"), F.col("row_id").alias("row"), "indices", "values")
+    direct = predict_forests(nodes, rows, data.dicts.n_classes, params).join(
+        data.test.select(F.col("row_id").alias("row"), "device_id"), "row")
+    got = {r["device_id"]: r["probability"] for r in loaded.collect()}
+    want = {r["device_id"]: r["probability"] for r in direct.collect()}
+    assert got.keys() == want.keys()
+    for device, probs in want.items():
+        assert len(got[device]) == len(probs)
+        assert max(abs(a - b) for a, b in zip(got[device], probs)) < 1e-9
+        assert abs(sum(probs) - 1.0) < 1e-6
