@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlearn.functions.scalar import log_count
-from eventlearn.session import path_exists, stable_key, work_path
+from eventlearn.session import input_fingerprint, path_exists, work_path
 from eventlearn.sources.tables import Tables, table_path
 
 KEY = ["device_id", "app_id"]
+ROW_COLUMNS = ["split", "device_id", "row_id", "label", "indices", "values"]
 UNDATED = "undated"
+# part of every stored table's key: a change of layout starts new tables
+STORE_LAYOUT = 2
 
 
 def daily_device_app_counts(app_events: DataFrame, events: DataFrame) -> DataFrame:
@@ -76,8 +79,8 @@ def merge_daily_counts(spark: SparkSession, daily: DataFrame, store: str) -> str
 def device_app_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device-by-app counts built by merging each day's usage into a stored table."""
     t = Tables(spark, data_dir)
-    store = work_path(spark, "merged_counts",
-                      stable_key(table_path(data_dir, "app_events"), table_path(data_dir, "device_events")))
+    store = work_path(spark, "merged_counts", f"v{STORE_LAYOUT}", input_fingerprint(
+        spark, table_path(data_dir, "app_events"), table_path(data_dir, "device_events")))
     newest = merge_daily_counts(spark, daily_device_app_counts(t.app_events, t.events), store)
     if newest is None:
         return spark.createDataFrame([], "device_id BIGINT, app_id BIGINT, n BIGINT, weight DOUBLE, last_day DATE")
@@ -92,3 +95,80 @@ FROM app_events a
 JOIN (SELECT DISTINCT ON (event_id) event_id, device_id, timestamp FROM device_events) e USING (event_id)
 GROUP BY e.device_id, a.app_id
 """
+
+
+# ---- the stored feature table -------------------------------------------------
+
+
+INPUTS = ("gender_age_train", "gender_age_test", "phone_brand_device_model", "device_events", "app_events",
+          "app_labels")
+
+
+def _report_days(events: DataFrame) -> DataFrame:
+    """(device_id, day) of every report, copies of an event once."""
+    return events.dropDuplicates(["event_id"]).select("device_id", F.to_date("timestamp").alias("day")).distinct()
+
+
+def incremental_feature_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored per-device feature table kept current day by day, replacing only changed devices.
+
+    Dictionaries and layout are those of the full feature job.  The table
+    starts with each device's brand and model entries.  For each report day,
+    oldest first (undated reports first of all), the devices that reported
+    that day get their app and label entries rebuilt from the usage counts of
+    all days so far, taken from the merged count table, and their rows are
+    replaced; other rows are carried over.  Each day's table is a version
+    folder committed once, so a restart resumes at the first missing day.
+    """
+    from eventlearn.plans.dictionaries import phone_first_rows
+    from eventlearn.plans.features import (FeatureBlocks, bag_block, fit_dictionaries, one_hot_block,
+                                           split_devices, stack_blocks)
+    from eventlearn.plans.usage import count_device_labels
+
+    t = Tables(spark, data_dir)
+    store = work_path(spark, "feature_updates", f"v{STORE_LAYOUT}", input_fingerprint(
+        spark, *[table_path(data_dir, name) for name in INPUTS]))
+    dicts = fit_dictionaries(t)
+    devices = split_devices(t)
+    first = phone_first_rows(t.get("phone_brand_device_model", with_position=True))
+    merge_daily_counts(spark, daily_device_app_counts(t.app_events, t.events), f"{store}/counts")
+    counted_days = {_tag(r["day"]) for r in
+                    spark.read.parquet(f"{store}/counts/slices").select("day").distinct().collect()}
+    report_days = _report_days(t.events)
+    days = sorted((r["day"] for r in report_days.select("day").distinct().collect()),
+                  key=lambda d: (d is not None, d))
+    no_entries = spark.createDataFrame([], "split STRING, device_id BIGINT, code INT, value DOUBLE")
+
+    def phone_blocks(devs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (one_hot_block(devs, first, "phone_brand", dicts.brand),
+                one_hot_block(devs, first, "device_model", dicts.model))
+
+    previous = f"{store}/rows/start"
+    if not path_exists(spark, f"{previous}/_SUCCESS"):
+        brand, model = phone_blocks(devices)
+        stack_blocks(devices, FeatureBlocks(brand, model, no_entries, no_entries), dicts).write.mode(
+            "overwrite").parquet(previous)
+    counts_version = None
+    for day in days:
+        if _tag(day) in counted_days:
+            counts_version = f"{store}/counts/versions/day={_tag(day)}"
+        version = f"{store}/rows/day={_tag(day)}"
+        if not path_exists(spark, f"{version}/_SUCCESS"):
+            today = report_days.where(F.col("day").isNull() if day is None else F.col("day") == F.lit(day))
+            changed = today.select("device_id").distinct()
+            changed_devices = devices.join(changed, "device_id", "left_semi")
+            if counts_version is None:
+                apps = no_entries.select(F.col("device_id"), F.lit(None).cast("bigint").alias("app_id"),
+                                         F.lit(0.0).alias("weight")).limit(0)
+            else:
+                apps = spark.read.parquet(counts_version).join(changed, "device_id", "left_semi").select(
+                    "device_id", "app_id", log_count("n").alias("weight"))
+            labels = count_device_labels(apps, t.app_labels)
+            brand, model = phone_blocks(changed_devices)
+            fresh = stack_blocks(changed_devices, FeatureBlocks(
+                brand, model, bag_block(changed_devices, apps, "app_id", dicts.app),
+                bag_block(changed_devices, labels, "label_id", dicts.label)), dicts)
+            kept = spark.read.parquet(previous).join(changed, "device_id", "left_anti")
+            kept.unionByName(fresh).select(*ROW_COLUMNS).write.mode("overwrite").parquet(version)
+        previous = version
+    return spark.read.parquet(previous).select(*ROW_COLUMNS)

@@ -104,3 +104,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the files under ``paths`` (name, size, modification time), from metadata only.
+
+    Stored tables keyed by it are reused only while their inputs are unchanged.
+    """
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    entries = []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            entries.append(f"{path}|missing")
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return stable_key(*sorted(entries))

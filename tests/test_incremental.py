@@ -39,3 +39,14 @@ def test_replaying_days_after_a_restart_changes_nothing(spark):
     again = sorted(tuple(r) for r in spark.read.parquet(
         incremental.merge_daily_counts(spark, daily, store)).collect())
     assert first == again == [(1, 10, 3, d2), (2, 20, 1, d2), (3, 30, 4, None)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_daily_feature_updates_end_at_the_full_feature_matrix(spark, data_root, scale):
+    from eventlearn.plans import features
+
+    data_dir = os.path.join(data_root, scale)
+    expected = features.device_feature_matrix(spark, data_dir).toPandas()
+    assert_same_rows(incremental.incremental_feature_update(spark, data_dir), expected)
+    # every day is committed; a rerun reapplies nothing and changes nothing
+    assert_same_rows(incremental.incremental_feature_update(spark, data_dir), expected)
