@@ -58,12 +58,16 @@ def _keys(ngrams: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
     return ngrams[:count]
 
 
-def _sketches(sets: list[np.ndarray]) -> np.ndarray:
-    """For each set, the parity of its n-grams in each of ``SKETCH_BITS`` classes."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    bits = np.concatenate(sets or [np.zeros(0, np.uint64)]) % np.uint64(SKETCH_BITS)
-    counts = np.bincount(owner * SKETCH_BITS + bits.astype(np.int64), minlength=len(sets) * SKETCH_BITS)
-    return np.packbits((counts & 1).astype(np.uint8).reshape(-1, SKETCH_BITS), axis=1)
+def _sketch(ngrams: np.ndarray) -> bytes:
+    """The parity of a set's n-grams in each of ``SKETCH_BITS`` classes, or twice, four times ... as many.
+
+    There are at least as many classes as n-grams.  Halves of a sketch add up to the next smaller one.
+    """
+    bits = SKETCH_BITS
+    while bits < len(ngrams):
+        bits *= 2
+    classes = (ngrams % np.uint64(bits)).astype(np.int64)
+    return np.packbits((np.bincount(classes, minlength=bits) & 1).astype(np.uint8)).tobytes()
 
 
 def _frequent(docs: DataFrame, size: int, percent: int) -> np.ndarray:
@@ -91,7 +95,7 @@ def _described(rows: DataFrame, size: int, percent: int, frequent: np.ndarray) -
                 batch.column("row"), batch.column("doc_id"), pa.array(lengths),
                 pa.array((total ^ lengths.view(np.uint64)).view(np.int64)),
                 pa.array([_keys(s, percent, frequent).view(np.int64) for s in sets], pa.list_(pa.int64())),
-                pa.array([x.tobytes() for x in _sketches(sets)], pa.binary())],
+                pa.array([_sketch(s) for s in sets], pa.binary())],
                 ["row", "doc_id", "n", "digest", "keys", "sketch"])
 
     return rows.mapInArrow(describe, "row long, doc_id long, n long, digest long, keys array<long>, sketch binary")
@@ -154,21 +158,29 @@ def _near_in_pieces(members: DataFrame, percent: int) -> DataFrame:
     """Pairs from different components that share a key and whose sketches allow the similarity."""
     def pairs(group: pa.Table) -> pa.Table:
         key, row, root, n = (group[c].to_numpy() for c in ("key", "row", "root", "n"))
-        sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(key), -1)
-        order = np.argsort(key, kind="stable")
-        edges = np.flatnonzero(np.diff(key[order], prepend=~key[order][:1], append=~key[order][-1:]))
-        a, b = [], []
-        for start, end in zip(edges[:-1], edges[1:]):
-            own = order[start:end]
-            for i, x in enumerate(own[:-1]):
-                y = own[i + 1:]
-                y = y[(root[y] != root[x]) & (100 * np.minimum(n[y], n[x]) >= percent * np.maximum(n[y], n[x]))]
-                apart = np.bitwise_count(sketch[y] ^ sketch[x]).sum(axis=1, dtype=np.int64)
-                y = y[(100 + percent) * apart <= (100 - percent) * (n[y] + n[x])]
-                a.append(np.minimum(row[x], row[y]))
-                b.append(np.maximum(row[x], row[y]))
-        none = np.zeros(0, np.int64)
-        return pa.table({"a": pa.array(np.concatenate([none, *a])), "b": pa.array(np.concatenate([none, *b]))})
+        sketches, none = group["sketch"].to_pylist(), np.zeros(0, np.int64)
+        width = np.array([len(x) for x in sketches], np.int64)
+        a, b = [none], [none]
+        for size in np.unique(width):
+            # sets with sketches of this size meet each other and those of the next size, folded
+            place = np.flatnonzero((width == size) | (width == 2 * size))
+            place = place[np.lexsort((width[place], key[place]))]
+            flat = np.zeros((len(place), size), np.uint8)
+            for i, j in enumerate(place):
+                half = np.frombuffer(sketches[j], np.uint8)
+                flat[i] = half if len(half) == size else half[:size] ^ half[size:]
+            edges = np.flatnonzero(np.diff(key[place], prepend=~key[place[:1]], append=~key[place[-1:]]))
+            for start, end in zip(edges[:-1], edges[1:]):
+                own, m, c = place[start:end], n[place[start:end]], root[place[start:end]]
+                for i in range(int((width[own] == size).sum())):
+                    y = i + 1 + np.flatnonzero((c[i + 1:] != c[i]) & (100 * np.minimum(m[i + 1:], m[i])
+                                                                     >= percent * np.maximum(m[i + 1:], m[i])))
+                    if len(y):
+                        apart = np.bitwise_count(flat[start + y] ^ flat[start + i]).sum(axis=1, dtype=np.int64)
+                        y = own[y[(100 + percent) * apart <= (100 - percent) * (m[y] + m[i])]]
+                        a.append(np.minimum(row[own[i]], row[y]))
+                        b.append(np.maximum(row[own[i]], row[y]))
+        return pa.table({"a": pa.array(np.concatenate(a)), "b": pa.array(np.concatenate(b))})
 
     return (members.withColumn("part", F.shiftright("key", 48)).groupBy("part")
             .applyInArrow(pairs, "a long, b long").distinct())
@@ -196,15 +208,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     pivots = members.where("row = pivot").select("key", F.col("n").alias("m"))
     near = (members.where("row != pivot").join(pivots, "key").where(fits)
             .select(F.col("pivot").alias("a"), F.col("row").alias("b")).distinct())
+    near = stored(near, "ngram-pairs")
     links = stored(_links(rows, near, size, percent), "ngram-links")
 
     roots = components(links)
-    placed = (members.select("key", "row", "n").join(roots.withColumnRenamed("node", "row"), "row", "left")
+    # a group of two is done: one of them was the pivot
+    placed = (members.where("size > 2").select("key", "row", "n").join(roots.withColumnRenamed("node", "row"), "row", "left")
               .withColumn("root", F.coalesce("root", "row")))
     pieces = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     left = placed.join(pieces.select("key"), "key").join(classes.select("row", "sketch"), "row")
-    more = stored(_links(rows, _near_in_pieces(left, percent).join(near, ["a", "b"], "left_anti"), size, percent),
-                  "ngram-links")
+    open_pairs = stored(_near_in_pieces(left, percent).join(near, ["a", "b"], "left_anti"), "ngram-pairs")
+    more = stored(_links(rows, open_pairs, size, percent), "ngram-links")
     roots = components(links.union(more))
 
     named = (each.join(classes.select("digest", F.col("row").alias("node")), "digest", "left")
