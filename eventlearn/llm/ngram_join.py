@@ -7,8 +7,9 @@ order, a walk carries the overlap so far from a node to all sets below it, and l
 as what remains can't reach the needed overlap.
 
 Only components are asked for, so a group of thousands of near copies needs no pair of all its members:
-every member is first compared with one pivot of each group it is in, and only members of groups that
-are still in pieces are compared with each other, by parity sketches that bound their difference.
+every member is first compared with one pivot of each group it is in.  In groups that are still in pieces,
+members are compared with the closest one of another piece, and at last with all of other pieces.  Parity
+sketches, which bound the difference of two sets, tell what can be close.
 """
 
 from __future__ import annotations
@@ -154,8 +155,34 @@ def _links(rows: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFr
             .applyInArrow(compare, "a long, b long"))
 
 
-def _near_in_pieces(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs from different components that share a key and whose sketches allow the similarity."""
+def _folded(sketch: bytes, size: int) -> np.ndarray:
+    bits = np.frombuffer(sketch, np.uint8)
+    while len(bits) > size:
+        bits = bits[: len(bits) // 2] ^ bits[len(bits) // 2:]
+    return bits
+
+
+def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose sketches allow the similarity."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            close = []
+            for x, y, n in zip(*(batch.column(c).to_pylist() for c in ("x", "y", "total"))):
+                size = min(len(x), len(y))
+                apart = int(np.bitwise_count(_folded(x, size) ^ _folded(y, size)).sum(dtype=np.int64))
+                close.append((100 + percent) * apart <= (100 - percent) * n)
+            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+
+    side = lambda name, bits, n: classes.select(F.col("row").alias(name), F.col("sketch").alias(bits), F.col("n").alias(n))
+    return (pairs.join(side("a", "x", "n1"), "a").join(side("b", "y", "n2"), "b")
+            .select("a", "b", "x", "y", (F.col("n1") + F.col("n2")).alias("total")).mapInArrow(keep, "a long, b long"))
+
+
+def _near_in_pieces(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs from different components that share a key and whose sketches allow the similarity.
+
+    With ``nearest``, each member is paired with the closest of these only.
+    """
     def pairs(group: pa.Table) -> pa.Table:
         key, row, root, n = (group[c].to_numpy() for c in ("key", "row", "root", "n"))
         sketches, none = group["sketch"].to_pylist(), np.zeros(0, np.int64)
@@ -167,8 +194,7 @@ def _near_in_pieces(members: DataFrame, percent: int) -> DataFrame:
             place = place[np.lexsort((width[place], key[place]))]
             flat = np.zeros((len(place), size), np.uint8)
             for i, j in enumerate(place):
-                half = np.frombuffer(sketches[j], np.uint8)
-                flat[i] = half if len(half) == size else half[:size] ^ half[size:]
+                flat[i] = _folded(sketches[j], size)
             edges = np.flatnonzero(np.diff(key[place], prepend=~key[place[:1]], append=~key[place[-1:]]))
             for start, end in zip(edges[:-1], edges[1:]):
                 own, m, c = place[start:end], n[place[start:end]], root[place[start:end]]
@@ -177,7 +203,10 @@ def _near_in_pieces(members: DataFrame, percent: int) -> DataFrame:
                                                                      >= percent * np.maximum(m[i + 1:], m[i])))
                     if len(y):
                         apart = np.bitwise_count(flat[start + y] ^ flat[start + i]).sum(axis=1, dtype=np.int64)
-                        y = own[y[(100 + percent) * apart <= (100 - percent) * (m[y] + m[i])]]
+                        close = (100 + percent) * apart <= (100 - percent) * (m[y] + m[i])
+                        y = own[y[close]]
+                        if nearest and len(y):
+                            y = y[[np.argmin(apart[close])]]
                         a.append(np.minimum(row[own[i]], row[y]))
                         b.append(np.maximum(row[own[i]], row[y]))
         return pa.table({"a": pa.array(np.concatenate(a)), "b": pa.array(np.concatenate(b))})
@@ -208,18 +237,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     pivots = members.where("row = pivot").select("key", F.col("n").alias("m"))
     near = (members.where("row != pivot").join(pivots, "key").where(fits)
             .select(F.col("pivot").alias("a"), F.col("row").alias("b")).distinct())
-    near = stored(near, "ngram-pairs")
-    links = stored(_links(rows, near, size, percent), "ngram-links")
-
+    tested = stored(_possible(near, classes, percent), "ngram-pairs")
+    links = stored(_links(rows, tested, size, percent), "ngram-links")
     roots = components(links)
-    # a group of two is done: one of them was the pivot
-    placed = (members.where("size > 2").select("key", "row", "n").join(roots.withColumnRenamed("node", "row"), "row", "left")
-              .withColumn("root", F.coalesce("root", "row")))
-    pieces = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    left = placed.join(pieces.select("key"), "key").join(classes.select("row", "sketch"), "row")
-    open_pairs = stored(_near_in_pieces(left, percent).join(near, ["a", "b"], "left_anti"), "ngram-pairs")
-    more = stored(_links(rows, open_pairs, size, percent), "ngram-links")
-    roots = components(links.union(more))
+
+    for nearest in (True, True, False):
+        # a group of two is done: one of them was the pivot
+        placed = (members.where("size > 2").select("key", "row", "n")
+                  .join(roots.withColumnRenamed("node", "row"), "row", "left")
+                  .withColumn("root", F.coalesce("root", "row")))
+        pieces = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        left = placed.join(pieces.select("key"), "key").join(classes.select("row", "sketch"), "row")
+        more = stored(_near_in_pieces(left, percent, nearest).join(tested, ["a", "b"], "left_anti"), "ngram-pairs")
+        if more.isEmpty():
+            break  # what is left in pieces has no pair that could be similar
+        tested = tested.union(more)
+        links = links.union(stored(_links(rows, more, size, percent), "ngram-links"))
+        roots = components(links)
 
     named = (each.join(classes.select("digest", F.col("row").alias("node")), "digest", "left")
              .join(roots, "node", "left")

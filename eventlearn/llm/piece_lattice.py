@@ -27,7 +27,7 @@ from eventlearn.llm.words import small_batches
 
 SPACE = "▁"
 #: Solved units that a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 VOCABULARY = "piece_bpe_32k.model"
 
 
@@ -51,7 +51,9 @@ class PieceLattice:
         self.units = re.compile(f"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" if alone
                                 else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.best = best
-        self.known: dict[str, list[tuple[float, array]]] = {}
+        self.known: dict[str, tuple[float, array]] = {}
+        # every beginning of a piece: its id and score, -1 if it is no piece itself
+        self.beginnings = {p[:i]: (-1, 0.0) for p in self.pieces for i in range(1, len(p))} | self.pieces
 
     def solve(self, unit: str, n: int) -> list[tuple[float, array]]:
         """The ``n`` best segmentations of a unit: score and piece ids."""
@@ -85,52 +87,51 @@ class PieceLattice:
                                        ((start, piece), path)))
         return found
 
-    def solve_best(self, unit: str) -> list[tuple[float, array]]:
+    def solve_best(self, unit: str) -> tuple[float, array]:
         """``solve`` for one segmentation: with exact estimates the search never leaves the best path."""
-        get, longest = self.pieces.get, self.longest
-        ahead, back = [0.0], [(0, 0)]
-        for end in range(1, len(unit) + 1):
-            top = float("-inf")
-            for start in range(end - longest if end > longest else 0, end):
+        get, size = self.beginnings.get, len(unit)
+        ahead, back = [0.0] + [float("-inf")] * size, [(0, 0)] * (size + 1)
+        for start in range(size):
+            so_far = ahead[start]
+            for end in range(start + 1, size + 1):
                 piece = get(unit[start:end])
-                if piece and ahead[start] + piece[1] > top:
-                    top, step = ahead[start] + piece[1], (start, piece[0])
-            if unit[end - 1] not in self.pieces and ahead[end - 1] + self.unknown > top:
-                top, step = ahead[end - 1] + self.unknown, (end - 1, -1)
-            ahead.append(top)
-            back.append(step)
-        place, ids = len(unit), []
+                if piece is None:
+                    break
+                if piece[0] >= 0 and so_far + piece[1] > ahead[end]:
+                    ahead[end], back[end] = so_far + piece[1], (start, piece[0])
+            if unit[start] not in self.pieces and so_far + self.unknown > ahead[start + 1]:
+                ahead[start + 1], back[start + 1] = so_far + self.unknown, (start, -1)
+        place, ids = size, []
         while place:
             place, piece = back[place]
             if piece >= 0:
                 ids.append(piece)
             else:
                 ids.extend(self.bytes[b] for b in reversed(unit[place].encode()))
-        return [(ahead[-1], array("H", ids[::-1]))]
+        return ahead[size], array("H", ids[::-1])
 
     def encode(self, text: str) -> list[tuple[float, array]]:
         """The best segmentations of ``text``, best first; an empty text has one without pieces."""
-        known, total, ids, others = self.known, 0.0, array("H"), []
+        known, total, ids = self.known, 0.0, array("H")
         if len(known) > REMEMBERED:
             known.clear()
         units = self.units.findall((" " + text).replace(" ", SPACE)) if text else []
-        for i, unit in enumerate(units):
+        for unit in units:
             solved = known.get(unit)
             if solved is None:
-                solved = self.solve(unit, self.best) if self.best > 1 else self.solve_best(unit)
+                solved = self.solve_best(unit)
                 if len(unit) < 64:
                     known[unit] = solved
-            total += solved[0][0]
-            ids.extend(solved[0][1])
-            if len(solved) > 1:
-                others.append((solved[0][0] - solved[1][0], i))
-        return [(total, ids), *self._worse(units, total, others)] if self.best > 1 else [(total, ids)]
+            total += solved[0]
+            ids += solved[1]
+        return [(total, ids), *self._worse(units, total)] if self.best > 1 else [(total, ids)]
 
-    def _worse(self, units: list[str], total: float, others: list[tuple[float, int]]) -> Iterator:
+    def _worse(self, units: list[str], total: float) -> Iterator[tuple[float, array]]:
         """The next best texts: alternatives of some units, in the order of what they lose."""
-        others = heapq.nsmallest(self.best - 1, others)
-        choices = [[solved[0][0] - s for s, _ in solved] for solved in
-                   (self.known.get(units[i]) or self.solve(units[i], self.best) for _, i in others)]
+        ways = {unit: self.solve(unit, self.best) for unit in set(units)}
+        others = heapq.nsmallest(self.best - 1, ((ways[u][0][0] - ways[u][1][0], i)
+                                                 for i, u in enumerate(units) if len(ways[u]) > 1))
+        choices = [[ways[units[i]][0][0] - s for s, _ in ways[units[i]]] for _, i in others]
         queue, seen, given = [(0.0, (0,) * len(others))], {(0,) * len(others)}, 0
         while queue and given < self.best:
             loss, picked = heapq.heappop(queue)
@@ -138,8 +139,7 @@ class PieceLattice:
                 swap = {others[k][1]: c for k, c in enumerate(picked) if c}
                 ids = array("H")
                 for i, unit in enumerate(units):
-                    solved = self.known.get(unit) or self.solve(unit, self.best)
-                    ids.extend(solved[swap.get(i, 0)][1])
+                    ids += ways[unit][swap.get(i, 0)][1]
                 yield total - loss, ids
             given += 1
             for k, c in enumerate(picked):
