@@ -35,7 +35,6 @@ APP_BLOCK = 2048
 DEVICE_BLOCK = 50_000
 DAMPING = 0.85
 TOLERANCE = 1e-10
-MAX_ROUNDS = 500
 
 _PAIR_SCHEMA = T.StructType([
     T.StructField("code_a", T.IntegerType()),
@@ -151,7 +150,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     arcs = spark.read.parquet(arcs_path)
     labels = arcs.groupBy(F.col("src").alias("app_id")).agg(
         F.least(F.min("dst"), F.first("src")).alias("component"))
-    for _ in range(MAX_ROUNDS):
+    while True:
         path = fresh_work_path(spark, "components")
         labels.write.parquet(path)
         labels = spark.read.parquet(path)
@@ -183,8 +182,10 @@ def random_walk_rank(edges: DataFrame, damping: float = DAMPING, tolerance: floa
     trans = spark.read.parquet(trans_path)
     vertices = out_weight.select(F.col("src").alias("app_id"))
     n = vertices.count()
+    if n == 0:
+        return vertices.withColumn("rank_score", F.lit(0.0))
     ranks = vertices.withColumn("rank_score", F.lit(1.0 / n))
-    for _ in range(MAX_ROUNDS):
+    while True:
         path = fresh_work_path(spark, "ranks")
         ranks.write.parquet(path)
         ranks = spark.read.parquet(path)

@@ -21,8 +21,8 @@ from eventlearn.functions.scalar import SEED, seeded_unit
 from eventlearn.plans.usage import attach_event_owner, event_devices
 from eventlearn.sources.tables import Tables
 
-# HyperLogLog++ relative standard deviation.
-DISTINCT_RSD = 0.01
+# Log2 of the registers of a distinct-count sketch; counts of a hundred or so stay exact.
+SKETCH_BITS = 14
 # Accuracy of percentile_approx: rank error below 1/accuracy of the rows.
 PERCENTILE_ACCURACY = 10_000
 # Support of the frequent-items pass: every app above it is a candidate.
@@ -37,7 +37,7 @@ def approx_distinct_devices_per_app(spark: SparkSession, data_dir: str) -> DataF
     """Estimated distinct reporting devices per app, from one sketch per app."""
     t = Tables(spark, data_dir)
     owned = attach_event_owner(t.app_events.select("event_id", "app_id"), t.events, "inner")
-    est = owned.groupBy("app_id").agg(F.approx_count_distinct("device_id", DISTINCT_RSD).alias("devices_estimate"))
+    est = owned.groupBy("app_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("device_id", SKETCH_BITS)).alias("devices_estimate"))
     return est.select("app_id", F.col("devices_estimate").cast("bigint"))
 
 

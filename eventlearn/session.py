@@ -10,7 +10,6 @@ the setting is absent and Spark runs in local mode.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -86,20 +85,8 @@ def stable_key(*values) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
-def local_path(path: str) -> str | None:
-    """The plain file-system path of a ``file:`` or bare path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a file or folder exists, on any Hadoop file system."""
-    plain = local_path(path)
-    if plain is not None:
-        return os.path.exists(plain)
+    """True when a file or folder exists; a path without a scheme is one of the default file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
