@@ -124,9 +124,11 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     Without any page that marks its content, every word counts 1 and every tag a tenth less than nothing.
     """
-    labelled = (pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("html")
-                .orderBy(F.xxhash64("html")).limit(LABELLED_PAGES))
-    weights = fit_weights([r["html"] for r in labelled.toLocalIterator()])
+    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select(F.xxhash64("html").alias("hash"), "html")
+    # only hashes are ranked; pages follow once it is known which ones
+    last = marked.select("hash").distinct().orderBy("hash").limit(LABELLED_PAGES).agg(F.max("hash")).first()[0]
+    labelled = marked.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.first("html").alias("html"))
+    weights = fit_weights([r["html"] for r in labelled.orderBy("hash").toLocalIterator()])
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
