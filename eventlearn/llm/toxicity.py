@@ -24,7 +24,7 @@ from eventlearn.llm.storage import read_table
 from eventlearn.llm.words import hashed_words, small_batches, utf8
 
 #: Labelled documents that are read for training, at most: toxic and harmless ones.
-TOXIC_ROWS, HARMLESS_ROWS = 2_000, 4_000
+TOXIC_ROWS, HARMLESS_ROWS = 1_000, 2_000
 LANDMARKS, ROUNDS = 200, 4
 #: Words of a document that its score rests on, and the score of a word that isn't there.
 WORST, CALM = 4, -2.0
@@ -74,7 +74,7 @@ def _features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     norm, out = _lengths(rows), []
     for code, value in subsequences(rows):
         at = np.flatnonzero(value)
-        out.append((at, code[at].astype(np.int64), value[at] / norm[at]))
+        out.append((at.astype(np.int32), code[at].astype(np.int32), (value[at] / norm[at]).astype(np.float32)))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
