@@ -33,6 +33,8 @@ SPAN = 24
 #: Places of the second and third character after the first, with the weight of their gaps.
 _SHAPES = [(1, 2, 1.0), (2, 3, 0.6), (1, 3, 0.6), (2, 4, 0.36), (3, 4, 0.36), (1, 4, 0.36)]
 _TABLE_BITS = 18
+#: Words, and bytes of text, that training looks at together; they bound its memory.
+_WORDS_AT_ONCE, _BYTES_AT_ONCE = 20_000, 500_000
 
 
 @dataclass
@@ -88,6 +90,16 @@ def _kernel(features: tuple, landmarks: list[bytes], n: int) -> np.ndarray:
     return out
 
 
+def _word_scores(words: list[bytes], table: np.ndarray) -> np.ndarray:
+    """The weights in ``table`` of each word's first ``SPAN`` bytes, summed."""
+    out = [np.zeros(0)]
+    for at in range(0, len(words), _WORDS_AT_ONCE):
+        part = words[at: at + _WORDS_AT_ONCE]
+        row, code, value = _features(part)
+        out.append(np.bincount(row, weights=value * table[code], minlength=len(part)))
+    return np.concatenate(out)
+
+
 def _machine(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
     """A linear support vector machine with squared hinge loss, both classes of equal weight; Newton steps."""
     x = np.hstack([x, np.ones((len(x), 1))])
@@ -117,20 +129,18 @@ def train(texts: list[bytes], toxic: list[int]) -> Model:
     vocabulary = sorted(set().union(*bags))
     index = {w: i for i, w in enumerate(vocabulary)}
     bags = [np.array([index[w] for w in bag], int) for bag in bags]
-    row, code, value = features = _features(vocabulary)
 
     # first guess: words made of subsequences that toxic documents have more often
     seen = np.zeros((2, 1 << _TABLE_BITS))
-    order = np.argsort(row, kind="stable")
-    starts = np.searchsorted(row[order], np.arange(len(vocabulary) + 1))
-    codes = code[order]
     for bag, y in zip(bags, label):
-        if len(bag):
-            seen[y, np.unique(np.concatenate([codes[starts[i]: starts[i + 1]] for i in bag]))] += 1
+        own = np.zeros(1 << _TABLE_BITS, bool)
+        for at in range(0, len(bag), _WORDS_AT_ONCE):
+            own[_features([vocabulary[i] for i in bag[at: at + _WORDS_AT_ONCE]])[1]] = True
+        seen[y] += own
     n = np.bincount(label, minlength=2)
     expected = n[1] * (seen[0] + 0.5) / (n[0] + 1)
     excess = (seen[1] - expected) / np.sqrt(expected + 1)
-    score = np.bincount(row, weights=value * excess[code], minlength=len(vocabulary))
+    score = _word_scores(vocabulary, excess)
 
     # harmless documents hold a toxic word now and then, too
     often = [np.bincount(np.concatenate([b for b, y in zip(bags, label) if y == k]), minlength=len(vocabulary)) / n[k]
@@ -156,10 +166,13 @@ def train(texts: list[bytes], toxic: list[int]) -> Model:
         for word, a in zip(landmarks, root @ w):
             _, own, weight = _features([word])
             np.add.at(table, own, a * weight)
-        score = np.bincount(row, weights=value * table[code], minlength=len(vocabulary)) + bias
+        score = _word_scores(vocabulary, table) + bias
 
     table = table.astype(np.float32)
-    x = np.hstack([worst_words(texts, table), np.ones((len(texts), 1))])
+    parts = np.cumsum([len(t) for t in texts]) // _BYTES_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(texts)]
+    worst = np.concatenate([worst_words(texts[a:b], table) for a, b in zip(cuts[:-1], cuts[1:])])
+    x = np.hstack([worst, np.ones((len(texts), 1))])
     return Model(table, _curve(x, label))
 
 
