@@ -4,8 +4,8 @@ The pieces that fit into a text span a lattice.  A forward pass (Viterbi) finds
 start to every place.  A search from the end backwards uses these scores as its estimate of what is
 still to come; they are exact, so complete segmentations leave the queue best first (A*).
 
-No piece goes on beyond the white space before a word, so a text is a chain of units, each with a
-lattice of its own; frequent units are solved once.  The n best texts are put together from the n best
+No piece goes on beyond the white space before a word, nor joins, say, a letter to a comma.  So a text
+is a chain of units, each with a lattice of its own; frequent units are solved once.  The n best texts are put together from the n best
 of each unit.
 """
 
@@ -15,7 +15,7 @@ import heapq
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import SparkFiles
@@ -31,6 +31,37 @@ REMEMBERED = 700_000
 VOCABULARY = "piece_bpe_32k.model"
 
 
+class _Solved(dict):
+    """Solved units; one that is asked for and missing is solved, and kept if it is short."""
+
+    def __init__(self, solve: Callable[[str], tuple[float, array]]):
+        super().__init__()
+        self.solve = solve
+
+    def __missing__(self, unit: str) -> tuple[float, bytes]:
+        score, ids = self.solve(unit)
+        if len(unit) < 64:
+            self[unit] = score, ids.tobytes()
+        return score, ids.tobytes()
+
+
+def _units(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts a text where no piece can go across: before white space, and between characters of two groups.
+
+    Characters that are neighbours in a piece belong to one group; those that have none stand alone.
+    """
+    group: dict[str, set[str]] = {}
+    for piece in pieces:
+        for a, b in zip(piece, piece[1:]):
+            if SPACE not in (a, b) and group.setdefault(a, {a}) is not group.setdefault(b, {b}):
+                group[a] |= group[b]
+                group.update(dict.fromkeys(group[b], group[a]))
+    groups = ["".join(map(re.escape, sorted(g))) for g in {id(g): g for g in group.values()}.values()]
+    groups.sort(key=len, reverse=True)
+    runs = "|".join([*(f"[{g}]+" for g in groups), f"[^{SPACE}]"])
+    return re.compile(f"{SPACE}*(?:{runs})|{SPACE}+", re.DOTALL)
+
+
 class PieceLattice:
     """The lattice of one vocabulary; ``model`` is the file's content."""
 
@@ -45,15 +76,12 @@ class PieceLattice:
         self.text = {i: p.encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.longest = max(map(len, self.pieces))
         self.unknown = min((s for _, s in self.pieces.values() if s > -1e8), default=0.0) - 10.0
-        # characters that no longer piece has end a unit of their own
-        joined = set("".join(p for p in self.pieces if len(p) > 1))
-        alone = "".join(re.escape(c) for c in "\n\t\r|" if c not in joined)
-        self.units = re.compile(f"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" if alone
-                                else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.units = _units(self.pieces)
         self.best = best
-        self.known: dict[str, tuple[float, array]] = {}
-        # every beginning of a piece: its id and score, -1 if it is no piece itself
-        self.beginnings = {p[:i]: (-1, 0.0) for p in self.pieces for i in range(1, len(p))} | self.pieces
+        self.known = _Solved(self.solve_best)
+        # the score of every beginning of a piece, lowest if it is no piece itself
+        self.beginnings = ({p[:i]: float("-inf") for p in self.pieces for i in range(1, len(p))}
+                           | {p: score for p, (_, score) in self.pieces.items()})
 
     def solve(self, unit: str, n: int) -> list[tuple[float, array]]:
         """The ``n`` best segmentations of a unit: score and piece ids."""
@@ -89,41 +117,34 @@ class PieceLattice:
 
     def solve_best(self, unit: str) -> tuple[float, array]:
         """``solve`` for one segmentation: with exact estimates the search never leaves the best path."""
-        get, size = self.beginnings.get, len(unit)
-        ahead, back = [0.0] + [float("-inf")] * size, [(0, 0)] * (size + 1)
+        get, size, nothing = self.beginnings.get, len(unit), float("-inf")
+        ahead, back = [0.0] + [nothing] * size, [0] * (size + 1)
         for start in range(size):
             so_far = ahead[start]
+            if get(unit[start], nothing) == nothing:  # written as bytes
+                if so_far + self.unknown > ahead[start + 1]:
+                    ahead[start + 1], back[start + 1] = so_far + self.unknown, start
             for end in range(start + 1, size + 1):
-                piece = get(unit[start:end])
-                if piece is None:
+                score = get(unit[start:end])
+                if score is None:
                     break
-                if piece[0] >= 0 and so_far + piece[1] > ahead[end]:
-                    ahead[end], back[end] = so_far + piece[1], (start, piece[0])
-            if unit[start] not in self.pieces and so_far + self.unknown > ahead[start + 1]:
-                ahead[start + 1], back[start + 1] = so_far + self.unknown, (start, -1)
+                if so_far + score > ahead[end]:
+                    ahead[end], back[end] = so_far + score, start
         place, ids = size, []
         while place:
-            place, piece = back[place]
-            if piece >= 0:
-                ids.append(piece)
-            else:
-                ids.extend(self.bytes[b] for b in reversed(unit[place].encode()))
+            start = back[place]
+            piece = self.pieces.get(unit[start:place])
+            ids.extend([piece[0]] if piece else [self.bytes[b] for b in reversed(unit[start].encode())])
+            place = start
         return ahead[size], array("H", ids[::-1])
 
     def encode(self, text: str) -> list[tuple[float, array]]:
         """The best segmentations of ``text``, best first; an empty text has one without pieces."""
-        known, total, ids = self.known, 0.0, array("H")
-        if len(known) > REMEMBERED:
-            known.clear()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
         units = self.units.findall((" " + text).replace(" ", SPACE)) if text else []
-        for unit in units:
-            solved = known.get(unit)
-            if solved is None:
-                solved = self.solve_best(unit)
-                if len(unit) < 64:
-                    known[unit] = solved
-            total += solved[0]
-            ids += solved[1]
+        solved = list(map(self.known.__getitem__, units))
+        total, ids = sum(score for score, _ in solved), array("H", b"".join(part for _, part in solved))
         return [(total, ids), *self._worse(units, total)] if self.best > 1 else [(total, ids)]
 
     def _worse(self, units: list[str], total: float) -> Iterator[tuple[float, array]]:
