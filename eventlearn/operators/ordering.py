@@ -1,12 +1,9 @@
 """Exact, gapless numbering that stays distributed at any size.
 
 ``Window.orderBy(...)`` with no partition key moves every row into one task.
-``row_numbers`` first counts its input.  Below ``SINGLE_TASK_ROW_LIMIT`` rows
-(a proven bound: that many keys sort in one task in well under a second) it
-uses the plain window.  Above it, rows are range partitioned on the sort key,
-each partition numbers its rows locally, and a small table of per-partition
-counts (one row per partition and group) turns local numbers into global
-ones.  The range-partitioned table is written once to the shared work folder,
+``row_numbers`` range partitions the rows on the sort key instead; each
+partition numbers its rows locally, and a small table of per-partition counts
+(one row per partition and group) turns local numbers into global ones.  The range-partitioned table is written once to the shared work folder,
 so the partition bounds the counts describe are the bounds the numbers were
 taken from, even if executors are lost and tasks rerun.
 """
@@ -20,9 +17,6 @@ from pyspark.sql import functions as F
 
 from eventlearn.session import fresh_work_path
 
-# Largest input numbered by a single-task window.
-SINGLE_TASK_ROW_LIMIT = 1_000_000
-
 
 def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -36,24 +30,15 @@ def _partitions_for(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def row_numbers(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (),
-                out: str = "row_number", num_partitions: int | None = None,
-                single_task_limit: int | None = None) -> DataFrame:
+                out: str = "row_number", num_partitions: int | None = None) -> DataFrame:
     """Add ``out``: 0-based rank of each row within its group, by ``order_by``.
 
     The order must be total (ties make the numbering arbitrary, as in SQL).
     Groups may be few and huge: one group holding a third of all rows is
     spread over many range partitions rather than one task.
     """
-    group_by = list(group_by)
-    limit = SINGLE_TASK_ROW_LIMIT if single_task_limit is None else single_task_limit
-    if df.count() <= limit:
-        spec = (Window.partitionBy(*group_by) if group_by else Window).orderBy(*_as_cols(order_by))
-        return df.withColumn(out, (F.row_number().over(spec) - 1).cast("bigint"))
-    return _range_row_numbers(df, list(order_by), group_by, out, _partitions_for(df, num_partitions))
-
-
-def _range_row_numbers(df: DataFrame, order_by: list[str], group_by: list[str], out: str,
-                       n: int) -> DataFrame:
+    order_by, group_by = list(order_by), list(group_by)
+    n = _partitions_for(df, num_partitions)
     spark = df.sparkSession
     keys = group_by + order_by
     pid = F.spark_partition_id()
@@ -73,17 +58,21 @@ def _range_row_numbers(df: DataFrame, order_by: list[str], group_by: list[str],
     earlier = (Window.partitionBy(*group_by) if group_by else Window).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    # rows without a group number as one group of their own
+    stats = stats.select(F.col("_pid").alias("_from"), *[F.col(c).alias(f"_group_{c}") for c in group_by],
+                         "_first", "_before")
     if not group_by:
         # one row per partition: a proven bound, safe to broadcast
         stats = F.broadcast(stats)
-    numbered = ranged.join(stats, ["_pid", *group_by])
-    return numbered.withColumn(
-        out, (F.col("_before") + F.col("_local") - F.col("_first")).cast("bigint")
-    ).drop("_pid", "_local", "_first", "_n", "_before")
+    same = F.col("_pid") == F.col("_from")
+    for c in group_by:
+        same &= F.col(c).eqNullSafe(F.col(f"_group_{c}"))
+    return ranged.join(stats, same).select(*df.columns, (F.col("_before") + F.col("_local") - F.col("_first"))
+                                           .cast("bigint").alias(out))
 
 
 def dense_codes(df: DataFrame, value_col: str, code_col: str = "code",
-                num_partitions: int | None = None, single_task_limit: int | None = None) -> DataFrame:
+                num_partitions: int | None = None) -> DataFrame:
     """Map the distinct non-null values of ``value_col`` to 0..k-1 in natural order.
 
     Numbers sort numerically (negative first) and strings by code point, so
@@ -91,8 +80,7 @@ def dense_codes(df: DataFrame, value_col: str, code_col: str = "code",
     ``(value_col, code_col INT)``.
     """
     distinct = df.select(value_col).where(F.col(value_col).isNotNull()).distinct()
-    coded = row_numbers(distinct, [value_col], out=code_col, num_partitions=num_partitions,
-                        single_task_limit=single_task_limit)
+    coded = row_numbers(distinct, [value_col], out=code_col, num_partitions=num_partitions)
     return coded.select(value_col, F.col(code_col).cast("int").alias(code_col))
 
 

@@ -1,4 +1,4 @@
-"""Exact numbering must not depend on partitioning, and must take either path."""
+"""Exact numbering must not depend on partitioning."""
 
 import pandas as pd
 import pytest
@@ -6,22 +6,23 @@ import pytest
 from eventlearn.operators.ordering import dense_codes, first_rows, row_numbers
 
 
-@pytest.mark.parametrize("limit", [0, 10_000_000])
-def test_row_numbers_are_gapless_per_group(spark, limit):
-    rows = [(i % 3, (i * 7919) % 1000, i) for i in range(500)]
+@pytest.mark.parametrize("partitions", [1, 5, 700])
+def test_row_numbers_are_gapless_per_group(spark, partitions):
+    rows = [(i % 3 or None, (i * 7919) % 1000, i) for i in range(500)]
     df = spark.createDataFrame(rows, "g int, k int, id int").repartition(7)
-    out = row_numbers(df, ["k", "id"], group_by=["g"], out="rn", num_partitions=5,
-                      single_task_limit=limit).toPandas()
-    for g, part in out.groupby("g"):
+    out = row_numbers(df, ["k", "id"], group_by=["g"], out="rn",
+                      num_partitions=partitions).toPandas()
+    assert len(out) == 500
+    for g, part in out.groupby("g", dropna=False):
         part = part.sort_values(["k", "id"])
         assert part["rn"].tolist() == list(range(len(part)))
 
 
-@pytest.mark.parametrize("limit", [0, 10_000_000])
-def test_dense_codes_follow_natural_order(spark, limit):
+@pytest.mark.parametrize("partitions", [1, 9])
+def test_dense_codes_follow_natural_order(spark, partitions):
     values = [(-10,), (-5,), (10,), (2,), (2,), (None,), (9007199254740993,)]
     df = spark.createDataFrame(values, "v bigint")
-    got = dense_codes(df, "v", single_task_limit=limit).orderBy("code").toPandas()
+    got = dense_codes(df, "v", num_partitions=partitions).orderBy("code").toPandas()
     assert got["v"].tolist() == [-10, -5, 2, 10, 9007199254740993]
     assert got["code"].tolist() == [0, 1, 2, 3, 4]
 
