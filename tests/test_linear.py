@@ -41,9 +41,11 @@ def test_each_training_device_scored_once(spark, data_root, job):
     assert sums.where(F.col("n") < n_classes).count() == 0
 
 
-def test_logistic_regression_beats_class_prior(spark, data_root):
+@pytest.mark.parametrize("job", [linear.naive_bayes_oof, linear.logistic_regression_oof],
+                         ids=["naive_bayes", "logistic_regression"])
+def test_out_of_fold_loss_beats_class_prior(spark, data_root, job):
     data_dir = os.path.join(data_root, "sf0.01")
-    oof = linear.logistic_regression_oof(spark, data_dir)
+    oof = job(spark, data_dir)
     scored = oof.join(targets.target_and_folds(spark, data_dir).select("device_id", "label"), "device_id")
     loss = pooled_and_fold_losses(scored, round_to=None).where("fold = 0").first()["log_loss"]
     prior = targets.prior_log_loss(spark, data_dir).where("fold = 0").first()["log_loss"]
