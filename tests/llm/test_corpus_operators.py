@@ -158,6 +158,10 @@ def test_pieces_round_trip_and_best_segmentations(docs):
         found = lattice.encode(text)
         assert [s for s, _ in found] == sorted(every((" " + text).replace(" ", "▁")), reverse=True)[:5]
         assert all(lattice.decode(ids) == text for _, ids in found)
+    # cutting a text into units loses no piece: the lattice of the whole text has the same best score
+    for text in ("Hello, wörld!! 12² (a.b) «так»… x", "a,b;c  d\te\r\nf|g", "don't ===== stop_here 3.14 ﷽漢字"):
+        whole = lattice.solve((" " + text).replace(" ", "▁"), 1)[0][0]
+        assert abs(lattice.encode(text)[0][0] - whole) < 1e-6 and lattice.decode(lattice.encode(text)[0][1]) == text
     for r in piece_lattice.encoded(docs, piece_lattice.vocabulary_path()).join(docs.select("doc_id", "text"), "doc_id").collect():
         assert r["decoded"] == r["text"]
 
