@@ -114,15 +114,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, with_position: boo
         return _check_and_select(raw, name, schema, [])
     meta = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
     located = _check_and_select(raw, name, schema, meta)
-    return attach_stored_position(located, raw.inputFiles(), position_col)
+    return attach_stored_position(located, position_col)
 
 
-# Above this many input files the per-file offset table is joined without a
-# broadcast hint and AQE decides from its runtime size.
-_BROADCAST_FILE_LIMIT = 100_000
-
-
-def attach_stored_position(located: DataFrame, files: list[str], position_col: str) -> DataFrame:
+def attach_stored_position(located: DataFrame, position_col: str) -> DataFrame:
     """Turn (``_file``, ``_row``) into a gapless stored position.
 
     Only one row per input file is counted and numbered; every data row then
@@ -132,8 +127,6 @@ def attach_stored_position(located: DataFrame, files: list[str], position_col: s
     per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    if len(files) <= _BROADCAST_FILE_LIMIT:
-        offsets = F.broadcast(offsets)
     joined = located.join(offsets, "_file")
     return joined.withColumn(position_col, (F.col("_offset") + F.col("_row")).cast("bigint")).drop(
         "_file", "_row", "_offset")
