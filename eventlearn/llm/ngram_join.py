@@ -179,7 +179,7 @@ def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 
 def _near_in_pieces(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
-    """Pairs from different components that share a key and whose sketches allow the similarity.
+    """Pairs from different components that share a key and whose sketches allow the similarity, with that key.
 
     With ``nearest``, each member is paired with the closest of these only.
     """
@@ -187,7 +187,7 @@ def _near_in_pieces(members: DataFrame, percent: int, nearest: bool) -> DataFram
         key, row, root, n = (group[c].to_numpy() for c in ("key", "row", "root", "n"))
         sketches, none = group["sketch"].to_pylist(), np.zeros(0, np.int64)
         width = np.array([len(x) for x in sketches], np.int64)
-        a, b = [none], [none]
+        a, b, shared = [none], [none], [none]
         for size in np.unique(width):
             # sets with sketches of this size meet each other and those of the next size, folded
             place = np.flatnonzero((width == size) | (width == 2 * size))
@@ -209,10 +209,11 @@ def _near_in_pieces(members: DataFrame, percent: int, nearest: bool) -> DataFram
                             y = y[[np.argmin(apart[close])]]
                         a.append(np.minimum(row[own[i]], row[y]))
                         b.append(np.maximum(row[own[i]], row[y]))
-        return pa.table({"a": pa.array(np.concatenate(a)), "b": pa.array(np.concatenate(b))})
+                        shared.append(key[y])
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b), "key": np.concatenate(shared)})
 
     return (members.withColumn("part", F.shiftright("key", 48)).groupBy("part")
-            .applyInArrow(pairs, "a long, b long").distinct())
+            .applyInArrow(pairs, "a long, b long, key long"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -230,27 +231,32 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                .agg(F.min(F.struct("row", "n", "sketch", "keys")).alias("x")).select("digest", "x.*"))
     classes = stored(classes, "ngram-classes")
     posted = classes.select("row", "n", F.explode("keys").alias("key"))
-    lists = posted.groupBy("key").agg(F.min("row").alias("pivot"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    lists = (posted.groupBy("key").agg(F.min(F.struct("row", "n")).alias("first"), F.count(F.lit(1)).alias("size"))
+             .where("size > 1").select("key", "size", F.col("first.row").alias("pivot"), F.col("first.n").alias("m")))
     members = stored(posted.join(lists, "key"), "ngram-members")
 
     fits = (F.lit(100) * F.least("n", "m") >= F.lit(percent) * F.greatest("n", "m"))
-    pivots = members.where("row = pivot").select("key", F.col("n").alias("m"))
-    near = (members.where("row != pivot").join(pivots, "key").where(fits)
+    near = (members.where("row != pivot").where(fits)
             .select(F.col("pivot").alias("a"), F.col("row").alias("b")).distinct())
     tested = stored(_possible(near, classes, percent), "ngram-pairs")
     links = stored(_links(rows, tested, size, percent), "ngram-links")
     roots = components(links)
 
+    # a group of two is done: one of them was the pivot
+    undone = members.where("size > 2").select("key", "row", "n")
     for nearest in (True, True, False):
-        # a group of two is done: one of them was the pivot
-        placed = (members.where("size > 2").select("key", "row", "n")
-                  .join(roots.withColumnRenamed("node", "row"), "row", "left")
+        placed = (undone.join(roots.withColumnRenamed("node", "row"), "row", "left")
                   .withColumn("root", F.coalesce("root", "row")))
         pieces = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         left = placed.join(pieces.select("key"), "key").join(classes.select("row", "sketch"), "row")
-        more = stored(_near_in_pieces(left, percent, nearest).join(tested, ["a", "b"], "left_anti"), "ngram-pairs")
-        if more.isEmpty():
-            break  # what is left in pieces has no pair that could be similar
+        close = _near_in_pieces(left, percent, nearest)
+        if nearest:
+            close = stored(close, "ngram-close")
+            # pieces only grow together: a group without a possible pair will have none later
+            undone = undone.join(close.select("key").distinct(), "key", "left_semi")
+            if close.isEmpty():
+                break
+        more = stored(close.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "ngram-pairs")
         tested = tested.union(more)
         links = links.union(stored(_links(rows, more, size, percent), "ngram-links"))
         roots = components(links)
