@@ -50,7 +50,7 @@ def _keys(ngrams: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
     """The n-grams of which two similar sets share one: the first in the global order."""
     n = len(ngrams)
     count = n - -(-n * percent // 100) + 1
-    if count < 2:  # only equal sets are similar
+    if count < 2 and n * 100 // percent == n:  # only equal sets are similar
         return ngrams[:0]
     if len(frequent):
         place = np.minimum(np.searchsorted(frequent, ngrams), len(frequent) - 1)

@@ -22,7 +22,8 @@ def texts():
     near[150] = "other"
     return [None, "", " \t\n", "one", "One", "a b c", "A  B\nc", passage, prose(30) + " " + passage, passage + "\n" + prose(9),
             long, long, long.replace(" ", "\n"), " ".join(near), "word " * 80, prose(3_000), " x  y é漢😀",
-            "same line here\nsame line here\nother", "a b c d e f a b c d e g"]
+            "same line here\nsame line here\nother", "a b c d e f a b c d e g",
+            (short := prose(11)), short + " more", (short := prose(8)), "more " + short]
 
 
 @pytest.fixture(scope="module")
