@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlearn.llm.components import components
@@ -32,6 +32,8 @@ TREE_SETS = 400
 SKETCH_BITS = 256
 #: N-grams that a walk compares between two looks at the bound.
 STEP = 64
+#: About how many n-grams the sets of a block have, each counted with ``SET_COST`` more.
+BLOCK, SET_COST = 10_000_000, 1_000
 
 
 def ngram_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -178,29 +180,79 @@ def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "x", "y", (F.col("n1") + F.col("n2")).alias("total")).mapInArrow(keep, "a long, b long"))
 
 
+def _cost() -> Column:
+    return F.sum(F.col("n") + SET_COST)
+
+
+def _crowded(members: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Keys whose members are more than a block: their largest component, the blocks of the others, and all blocks."""
+    crowded = F.broadcast(pieces.where(F.col("cost") > BLOCK).select("key"))
+    return (members.join(crowded, "key").groupBy("key", "root").agg(_cost().alias("cost")).groupBy("key")
+            .agg(F.max(F.struct("cost", "root")).alias("x"), F.sum("cost").alias("cost"))
+            .select("key", F.col("x.root").alias("top"), F.ceil((F.col("cost") - F.col("x.cost")) / BLOCK).alias("rest"),
+                    F.ceil(F.col("x.cost") / BLOCK).alias("own"))
+            .select("key", "top", "rest", (F.col("rest") + F.col("own")).alias("blocks")))
+
+
+def _in_cells(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``members`` with the ``cell`` they are compared in, and their ``side`` of it.
+
+    A key's members are one cell, unless the key is ``crowded``: then they are dealt to blocks, and each two
+    blocks are a cell whose sides are compared, so no task holds all members.  The largest component's blocks
+    meet only those of the others.
+    """
+    placed = (members.join(F.broadcast(crowded), "key", "left")
+              .withColumn("in_top", F.coalesce(F.col("root") == F.col("top"), F.lit(False)))
+              .withColumns({"rest": F.coalesce("rest", F.lit(1)), "blocks": F.coalesce("blocks", F.lit(1))}))
+    dealt = F.xxhash64("row", F.lit("block"))
+    block = F.when(F.col("in_top"), F.col("rest") + F.pmod(dealt, F.col("blocks") - F.col("rest"))).otherwise(
+        F.pmod(dealt, F.col("rest")))
+    met = F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("in_top"), F.col("rest")).otherwise(F.col("blocks")) - 1))
+    return (placed.withColumn("block", block).withColumn("met", met)
+            .withColumn("cell", F.xxhash64("key", F.least("block", "met"), F.greatest("block", "met")))
+            .withColumn("side", F.signum(F.col("block") - F.col("met")).cast("int"))
+            .select("cell", "side", "key", "row", "root", "n", "sketch"))
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``cell`` in tables that hold each cell as a whole."""
+    held = []
+    for batch in small_batches(batches):
+        table = pa.Table.from_batches([*held, batch])
+        cell = table["cell"].to_numpy()
+        end = int(np.argmax(cell == cell[-1]))  # the last cell may go on
+        if end:
+            yield table.slice(0, end)
+        held = table.slice(end).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _near_in_pieces(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
-    """Pairs from different components that share a key and whose sketches allow the similarity, with that key.
+    """Pairs from different components that share a cell and whose sketches allow the similarity, with their key.
 
-    With ``nearest``, each member is paired with the closest of these only.
+    With ``nearest``, each member is paired with the closest of these in its cell only.
     """
     def pairs(group: pa.Table) -> pa.Table:
-        key, row, root, n = (group[c].to_numpy() for c in ("key", "row", "root", "n"))
+        cell, side, key, row, root, n = (group[c].to_numpy() for c in ("cell", "side", "key", "row", "root", "n"))
         sketches, none = group["sketch"].to_pylist(), np.zeros(0, np.int64)
         width = np.array([len(x) for x in sketches], np.int64)
         a, b, shared = [none], [none], [none]
         for size in np.unique(width):
             # sets with sketches of this size meet each other and those of the next size, folded
             place = np.flatnonzero((width == size) | (width == 2 * size))
-            place = place[np.lexsort((width[place], key[place]))]
+            place = place[np.lexsort((width[place], cell[place]))]
             flat = np.zeros((len(place), size), np.uint8)
             for i, j in enumerate(place):
                 flat[i] = _folded(sketches[j], size)
-            edges = np.flatnonzero(np.diff(key[place], prepend=~key[place[:1]], append=~key[place[-1:]]))
+            edges = np.flatnonzero(np.diff(cell[place], prepend=~cell[place[:1]], append=~cell[place[-1:]]))
             for start, end in zip(edges[:-1], edges[1:]):
-                own, m, c = place[start:end], n[place[start:end]], root[place[start:end]]
+                own = place[start:end]
+                m, c, s = n[own], root[own], side[own]
                 for i in range(int((width[own] == size).sum())):
-                    y = i + 1 + np.flatnonzero((c[i + 1:] != c[i]) & (100 * np.minimum(m[i + 1:], m[i])
-                                                                     >= percent * np.maximum(m[i + 1:], m[i])))
+                    y = i + 1 + np.flatnonzero((c[i + 1:] != c[i]) & ((s[i + 1:] != s[i]) | (s[i] == 0))
+                                               & (100 * np.minimum(m[i + 1:], m[i])
+                                                  >= percent * np.maximum(m[i + 1:], m[i])))
                     if len(y):
                         apart = np.bitwise_count(flat[start + y] ^ flat[start + i]).sum(axis=1, dtype=np.int64)
                         close = (100 + percent) * apart <= (100 - percent) * (m[y] + m[i])
@@ -212,8 +264,12 @@ def _near_in_pieces(members: DataFrame, percent: int, nearest: bool) -> DataFram
                         shared.append(key[y])
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b), "key": np.concatenate(shared)})
 
-    return (members.withColumn("part", F.shiftright("key", 48)).groupBy("part")
-            .applyInArrow(pairs, "a long, b long, key long"))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _whole_cells(batches):
+            yield from pairs(group).to_batches()
+
+    return (members.repartition("cell").sortWithinPartitions("cell")
+            .mapInArrow(compare, "a long, b long, key long"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -247,9 +303,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     for nearest in (True, True, False):
         placed = (undone.join(roots.withColumnRenamed("node", "row"), "row", "left")
                   .withColumn("root", F.coalesce("root", "row")))
-        pieces = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        pieces = (placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), _cost().alias("cost"))
+                  .where("low != high"))
         left = placed.join(pieces.select("key"), "key").join(classes.select("row", "sketch"), "row")
-        close = _near_in_pieces(left, percent, nearest)
+        close = _near_in_pieces(_in_cells(left, _crowded(placed, pieces)), percent, nearest)
         if nearest:
             close = stored(close, "ngram-close")
             # pieces only grow together: a group without a possible pair will have none later

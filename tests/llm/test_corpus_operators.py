@@ -87,6 +87,35 @@ def test_similar_documents_form_components(docs, none, size, percent):
     assert ngram_join.near_duplicates(none, size, percent).count() == 0
 
 
+def test_members_of_a_crowded_key_meet_in_bounded_cells(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", 20 * (ngram_join.SET_COST + 10))  # 20 sets
+    roots = [0] * 150 + [1] * 60 + list(range(210, 240))
+    members = spark.createDataFrame([(7, i, r, 10, b"") for i, r in enumerate(roots)] + [(8, 0, 0, 10, b""), (8, 150, 1, 10, b"")],
+                                    "key long, row long, root long, n long, sketch binary")
+    pieces = members.groupBy("key").agg(ngram_join._cost().alias("cost"))
+    cells = {}
+    for r in ngram_join._in_cells(members, ngram_join._crowded(members, pieces)).collect():
+        cells.setdefault((r["key"], r["cell"]), []).append((r["row"], r["side"]))
+    assert max(map(len, cells.values())) < 80
+    met = Counter((k, *sorted((a, b))) for (k, _), own in cells.items() for i, (a, s) in enumerate(own)
+                  for b, t in own[:i] if (s != t or s == 0) and roots[a] != roots[b])
+    assert met == Counter([(7, a, b) for b in range(240) for a in range(b) if roots[a] != roots[b]] + [(8, 0, 150)])
+
+
+def test_families_with_a_common_passage_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", 5 * ngram_join.SET_COST)
+    rng = random.Random(8)
+    prose = lambda n: [f"w{rng.randrange(10_000)}" for _ in range(n)]
+    passage, families = prose(60), [prose(60), prose(60)]
+    rows = []
+    for i in range(40):
+        words = passage + families[i % 2]
+        words[70 + i] = "other"
+        rows.append((i, " ".join(words)))
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i % 2 for i in range(40)}
+
+
 def test_mix_comes_near_its_targets(spark, none):
     rng = random.Random(3)
     rows = [(i, "w " * rng.randrange(1, 60), "en", None if i % 9 == 0 else f"s{i % 4}", 0, 0, "") for i in range(900)]
