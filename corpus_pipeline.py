@@ -34,9 +34,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids of every document that is left, each checked to decode to its text."""
+    """Piece ids of every document that is left, with its next best segmentations and a checksum of the decoded text."""
     pieces = piece_lattice.encoded(docs, piece_lattice.vocabulary_path())
-    return pieces.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "score",
+    return pieces.select("doc_id", "pieces", "others", F.size("pieces").alias("n_pieces"), "score",
                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

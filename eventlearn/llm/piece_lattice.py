@@ -12,11 +12,15 @@ of each unit.
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count
+from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -29,20 +33,22 @@ SPACE = "▁"
 #: Solved units that a task remembers.
 REMEMBERED = 700_000
 VOCABULARY = "piece_bpe_32k.model"
+#: Segmentations of a text that are listed, the best one included.
+BEST = 5
 
 
 class _Solved(dict):
     """Solved units; one that is asked for and missing is solved, and kept if it is short."""
 
-    def __init__(self, solve: Callable[[str], tuple[float, array]]):
+    def __init__(self, solve: Callable[[str], Any]):
         super().__init__()
         self.solve = solve
 
-    def __missing__(self, unit: str) -> tuple[float, bytes]:
-        score, ids = self.solve(unit)
+    def __missing__(self, unit: str) -> Any:
+        found = self.solve(unit)
         if len(unit) < 64:
-            self[unit] = score, ids.tobytes()
-        return score, ids.tobytes()
+            self[unit] = found
+        return found
 
 
 def _units(pieces: Iterable[str]) -> re.Pattern:
@@ -78,106 +84,116 @@ class PieceLattice:
         self.unknown = min((s for _, s in self.pieces.values() if s > -1e8), default=0.0) - 10.0
         self.units = _units(self.pieces)
         self.best = best
+        # score and ids of a unit's best segmentation, and what the second best loses
         self.known = _Solved(self.solve_best)
+        self.ways = _Solved(lambda unit: self.solve(unit, best))
         # the score of every beginning of a piece, lowest if it is no piece itself
         self.beginnings = ({p[:i]: float("-inf") for p in self.pieces for i in range(1, len(p))}
                            | {p: score for p, (_, score) in self.pieces.items()})
 
-    def solve(self, unit: str, n: int) -> list[tuple[float, array]]:
-        """The ``n`` best segmentations of a unit: score and piece ids."""
-        size, pieces, longest = len(unit), self.pieces, self.longest
-        ahead = [0.0] + [float("-inf")] * size  # best score from the start to each place
-        edges: list[list[tuple[int, int, float]]] = [[] for _ in range(size + 1)]  # by end: start, id, score
-        for end in range(1, size + 1):
-            top = ahead[end]
-            for start in range(max(0, end - longest), end):
-                if piece := pieces.get(unit[start:end]):
-                    edges[end].append((start, piece[0], piece[1]))
-                    if ahead[start] + piece[1] > top:
-                        top = ahead[start] + piece[1]
-            if unit[end - 1] not in pieces:  # written as bytes
-                edges[end].append((end - 1, -1, self.unknown))
-                top = max(top, ahead[end - 1] + self.unknown)
-            ahead[end] = top
+    def solve(self, unit: str, n: int) -> list[tuple[float, bytes]]:
+        """The ``n`` best segmentations of a unit: score and piece ids, two bytes each."""
+        get, size, nothing = self.beginnings.get, len(unit), float("-inf")
+        ahead = [0.0] + [nothing] * size  # best score from the start to each place
+        edges: list[list[tuple[int, float]]] = [[] for _ in range(size + 1)]  # by end: start, score
+        for start in range(size):
+            so_far = ahead[start]
+            if get(unit[start], nothing) == nothing:  # written as bytes
+                edges[start + 1].append((start, self.unknown))
+                ahead[start + 1] = max(ahead[start + 1], so_far + self.unknown)
+            for end in range(start + 1, size + 1):
+                score = get(unit[start:end])
+                if score is None:
+                    break
+                if score > nothing:
+                    edges[end].append((start, score))
+                    if so_far + score > ahead[end]:
+                        ahead[end] = so_far + score
+        # of equal estimates the newest goes first, or a long run of one character would have all its ways tried
         queue, found, order = [(-ahead[size], 0, size, 0.0, None)], [], 0
         while queue and len(found) < n:
             estimate, _, place, done, path = heapq.heappop(queue)
             if place == 0:
-                ids = array("H")
+                ids, start = array("H"), 0
                 while path:
-                    (start, piece), path = path
-                    ids.extend([piece] if piece >= 0 else [self.bytes[b] for b in unit[start].encode()])
-                found.append((-estimate, ids))
+                    end, path = path
+                    piece = self.pieces.get(unit[start:end])
+                    ids.extend([piece[0]] if piece else [self.bytes[b] for b in unit[start].encode()])
+                    start = end
+                found.append((-estimate, ids.tobytes()))
                 continue
-            for start, piece, score in edges[place]:
-                order += 1
-                heapq.heappush(queue, (-(ahead[start] + score + done), order, start, done + score,
-                                       ((start, piece), path)))
+            for start, score in edges[place]:
+                order -= 1
+                heapq.heappush(queue, (-(ahead[start] + score + done), order, start, done + score, (place, path)))
         return found
 
-    def solve_best(self, unit: str) -> tuple[float, array]:
-        """``solve`` for one segmentation: with exact estimates the search never leaves the best path."""
+    def solve_best(self, unit: str) -> tuple[float, bytes, float]:
+        """Score and piece ids of a unit's best segmentation, and what the second best loses, by a forward pass."""
         get, size, nothing = self.beginnings.get, len(unit), float("-inf")
-        ahead, back = [0.0] + [nothing] * size, [0] * (size + 1)
+        ahead, second, back = [0.0] + [nothing] * size, [nothing] * (size + 1), [0] * (size + 1)
         for start in range(size):
-            so_far = ahead[start]
-            if get(unit[start], nothing) == nothing:  # written as bytes
-                if so_far + self.unknown > ahead[start + 1]:
-                    ahead[start + 1], back[start + 1] = so_far + self.unknown, start
-            for end in range(start + 1, size + 1):
-                score = get(unit[start:end])
-                if score is None:
-                    break
-                if so_far + score > ahead[end]:
-                    ahead[end], back[end] = so_far + score, start
+            so_far, behind, end = ahead[start], second[start], start + 1
+            score = get(unit[start])
+            if score is None or score == nothing:  # written as bytes
+                score = self.unknown
+            while score is not None:
+                if score > nothing:
+                    total = so_far + score
+                    if total > ahead[end]:
+                        second[end] = max(ahead[end], behind + score)
+                        ahead[end], back[end] = total, start
+                    elif total > second[end]:
+                        second[end] = total
+                end += 1
+                score = get(unit[start:end]) if end <= size else None
         place, ids = size, []
         while place:
             start = back[place]
             piece = self.pieces.get(unit[start:place])
             ids.extend([piece[0]] if piece else [self.bytes[b] for b in reversed(unit[start].encode())])
             place = start
-        return ahead[size], array("H", ids[::-1])
+        return ahead[size], array("H", ids[::-1]).tobytes(), ahead[size] - second[size]
 
     def encode(self, text: str) -> list[tuple[float, array]]:
         """The best segmentations of ``text``, best first; an empty text has one without pieces."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) + len(self.ways) > REMEMBERED:
             self.known.clear()
+            self.ways.clear()
         units = self.units.findall((" " + text).replace(" ", SPACE)) if text else []
-        solved = list(map(self.known.__getitem__, units))
-        total, ids = sum(score for score, _ in solved), array("H", b"".join(part for _, part in solved))
-        return [(total, ids), *self._worse(units, total)] if self.best > 1 else [(total, ids)]
-
-    def _worse(self, units: list[str], total: float) -> Iterator[tuple[float, array]]:
-        """The next best texts: alternatives of some units, in the order of what they lose."""
-        ways = {unit: self.solve(unit, self.best) for unit in set(units)}
-        others = heapq.nsmallest(self.best - 1, ((ways[u][0][0] - ways[u][1][0], i)
-                                                 for i, u in enumerate(units) if len(ways[u]) > 1))
-        choices = [[ways[units[i]][0][0] - s for s, _ in ways[units[i]]] for _, i in others]
-        queue, seen, given = [(0.0, (0,) * len(others))], {(0,) * len(others)}, 0
+        scores, parts, losses = zip(*map(self.known.__getitem__, units)) if units else ((), (), ())
+        total = sum(scores)
+        if self.best == 1:
+            return [(total, array("H", b"".join(parts)))]
+        # only the units whose second best loses least can differ
+        places = sorted(i for loss, i in heapq.nsmallest(self.best - 1, zip(losses, count())) if loss < math.inf)
+        between = [b"".join(parts[a + 1: b]) for a, b in zip([-1, *places], [*places, len(parts)])]
+        return list(self._ranked([self.ways[units[i]] for i in places], between, total))
+
+    def _ranked(self, ways: list[list[tuple[float, bytes]]], between: list[bytes],
+                total: float) -> Iterator[tuple[float, array]]:
+        """The best texts: one of the ``ways`` for each unit that can differ, in the order of what they lose."""
+        first = (0,) * len(ways)
+        queue, seen, given = [(0.0, first)], {first}, 0
         while queue and given < self.best:
             loss, picked = heapq.heappop(queue)
-            if given:
-                swap = {others[k][1]: c for k, c in enumerate(picked) if c}
-                ids = array("H")
-                for i, unit in enumerate(units):
-                    ids += ways[unit][swap.get(i, 0)][1]
-                yield total - loss, ids
+            chosen = (way[c][1] + rest for way, c, rest in zip(ways, picked, between[1:]))
+            yield total - loss, array("H", b"".join([between[0], *chosen]))
             given += 1
             for k, c in enumerate(picked):
                 further = (*picked[:k], c + 1, *picked[k + 1:])
-                if c + 1 < len(choices[k]) and further not in seen:
+                if c + 1 < len(ways[k]) and further not in seen:
                     seen.add(further)
-                    heapq.heappush(queue, (loss - choices[k][c] + choices[k][c + 1], further))
+                    heapq.heappush(queue, (loss + ways[k][c][0] - ways[k][c + 1][0], further))
 
     def decode(self, ids: array) -> str:
         """The text that was encoded."""
         return b"".join(map(self.text.__getitem__, ids)).decode().replace(SPACE, " ")[1:]
 
 
-def encoded(docs: DataFrame, model_path: str, best: int = 1) -> DataFrame:
+def encoded(docs: DataFrame, model_path: str, best: int = BEST) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) with ``pieces`` (ids), ``score`` and ``decoded``, the text read back.
 
-    With ``best`` above 1, ``others`` holds the next best segmentations.  A null text has no pieces and
+    ``others`` holds the next best segmentations, ``best`` - 1 at most, best first.  A null text has no pieces and
     stays null.  The vocabulary file is sent to the executors.  A text that has the vocabulary's own mark
     for a space comes back with a space there, as in any SentencePiece round trip.
     """
@@ -194,7 +210,8 @@ def encoded(docs: DataFrame, model_path: str, best: int = 1) -> DataFrame:
                 batch.column("doc_id"),
                 _lists([f[0][1] for f in found]), pa.array([f[0][0] for f in found], pa.float64()),
                 pa.array([None if t is None else lattice.decode(f[0][1]) for t, f in zip(texts, found)], pa.string()),
-                pa.array([[list(ids) for _, ids in f[1:]] for f in found], pa.list_(pa.list_(pa.int32())))],
+                pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(f) - 1 for f in found)]), pa.int32()),
+                                         _lists([ids for f in found for _, ids in f[1:]]))],
                 ["doc_id", "pieces", "score", "decoded", "others"])
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -216,7 +233,7 @@ def vocabulary_path() -> str:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece ids of every whole document, and a checksum of the text that they decode to."""
+    """Piece ids of every whole document, its next best segmentations, and a checksum of the decoded text."""
     pieces = encoded(read_table(spark, data_dir, "documents"), vocabulary_path())
-    return pieces.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "score", "pieces",
+    return pieces.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "score", "pieces", "others",
                          F.sha2("decoded", 256).alias("decoded_sha256"))

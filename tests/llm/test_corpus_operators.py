@@ -196,6 +196,18 @@ def test_pieces_round_trip_and_best_segmentations(docs):
         assert r["decoded"] == r["text"]
 
 
+def test_documents_list_their_next_best_segmentations(spark, tmp_path):
+    texts = ["hello of the rivers", "=" * 500, "", None, "漢 ab"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    with open(piece_lattice.vocabulary_path(), "rb") as file:
+        lattice = piece_lattice.PieceLattice(file.read())
+    found = {r["doc_id"]: r for r in piece_lattice.document_pieces(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        ways = [tuple(ids) for ids in (found[i]["pieces"], *found[i]["others"])]
+        assert len(set(ways)) == len(ways) and all(lattice.decode(ids) == (text or "") for ids in ways)
+    assert len(found[0]["others"]) == len(found[1]["others"]) == piece_lattice.BEST - 1 and found[2]["others"] == []
+
+
 def test_totals_follow_signed_batches(spark, tmp_path):
     row = "source string, lang string, tokenizer string, sign int, tokens long"
     store = str(tmp_path / "totals")
