@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -30,12 +31,13 @@ _MARKUP = re.compile(
       | <(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)
       | <[!?][^>]*(?:>|\Z)""", re.X | re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-#: Elements without content, and words in class, id or role that say the same.
+#: Elements without content, and names in class, id or role that say the same.
 _NEVER = {"head", "nav", "header", "footer", "aside", "form", "button", "dialog", "menu"}
-_HINTS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-          "cookie", "cookies", "consent", "disqus", "footer", "menu", "nav", "navigation", "newsletter", "notice",
-          "popup", "promo", "promoted", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
-          "subscribe", "widget"}
+_HINTS = ("ads?|advert|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|nav|navigation|"
+          "newsletter|notice|popup|promo|promoted|related|share|sharing|sidebar|social|sponsor|sponsored|subscribe|widget")
+#: A hint is a whole name, or has only such words around it: "has-sidebar" and "category-social" say nothing.
+_HINTED = re.compile(rf"(?:(?:site|page|main|primary|secondary|top|bottom|post|entry)[_-]+)*(?:{_HINTS})(?:[_-]+(?:{_HINTS}|area|bar|"
+                     r"block|body|box|buttons?|container|form|icons?|inner|items?|links?|lists?|posts|section|thread|wrap|wrapper|\d+))*")
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
            "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub",
@@ -43,39 +45,64 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data",
 _CONTENT = {"article", "main"}
 
 
+@dataclass(slots=True)
+class _Element:
+    name: str
+    parent: _Element | None
+    content: bool
+    cut: bool
+    hinted: bool
+    comments: bool
+
+
 def page_parts(html: str) -> Iterator[tuple[str, str, bool, bool, str]]:
-    """Texts and tags in page order: kind, element or tag, in marked content, in a cut element, text."""
-    open_tags: list[tuple[str, bool, bool]] = []  # name, in content, cut
-    at, holder = 0, "body"
+    """Texts and tags in page order: kind, element or tag, in marked content, in a cut element, text.
+
+    A hint never cuts marked content, nor an element that holds some.  Comments are often marked as articles
+    too, so they stay cut if they follow other marked content.
+    """
+    page = _Element("", None, False, False, False, False)
+    open_tags, elements, parts = [page], [], []
+    at, holder, marked = 0, "body", False
     for m in _MARKUP.finditer(html):
-        inside = open_tags[-1][1:] if open_tags else (False, False)
         if m.start() > at:
-            yield "text", holder, *inside, html[at:m.start()]
+            parts.append(("text", holder, open_tags[-1], html[at:m.start()]))
         at = m.end()
         name = (m[3] or "").lower()
         if not name:
             continue
-        yield "tag", name, *inside, ""
+        parts.append(("tag", name, open_tags[-1], ""))
         if m[2]:
-            places = [i for i, x in enumerate(open_tags) if x[0] == name]
+            places = [i for i, x in enumerate(open_tags) if x.name == name]
             if places:
                 del open_tags[places[-1]:]
         elif name not in _VOID and not m[4].endswith("/"):
             if name in ("p", "li", "tr", "td", "dt", "dd", "option"):  # these end a sibling that was left open
-                for i in range(len(open_tags) - 1, -1, -1):
-                    if open_tags[i][0] == name:
+                for i in range(len(open_tags) - 1, 0, -1):
+                    if open_tags[i].name == name:
                         del open_tags[i:]
                         break
-                    if open_tags[i][0] not in _INLINE:
+                    if open_tags[i].name not in _INLINE:
                         break
-            inside = open_tags[-1][1:] if open_tags else (False, False)
-            words = {w for x in _NAMES.findall(m[4]) for w in re.split(r"[\s_-]+", "".join(x).lower())}
+            parent = open_tags[-1]
+            hints = [w for x in _NAMES.findall(m[4]) for w in "".join(x).lower().split() if _HINTED.fullmatch(w)]
             # page headers are menus, but an article's own header holds its title
-            cut = name in _NEVER and not (name == "header" and inside[0]) or bool(words & _HINTS) and name != "body"
-            open_tags.append((name, inside[0] or name in _CONTENT, inside[1] or cut))
-        holder = next((x[0] for x in reversed(open_tags) if x[0] not in _INLINE), "body")
+            never = name in _NEVER and not (name == "header" and parent.content)
+            element = _Element(name, parent, parent.content or name in _CONTENT, never, bool(hints) and name != "body",
+                               parent.comments or any("comment" in w or "disqus" in w for w in hints))
+            open_tags.append(element)
+            elements.append(element)
+            if name in _CONTENT and not (marked and element.comments):
+                marked = True
+                for x in open_tags:
+                    x.hinted = False
+        holder = next((x.name for x in reversed(open_tags[1:]) if x.name not in _INLINE), "body")
     if at < len(html):
-        yield "text", holder, *(open_tags[-1][1:] if open_tags else (False, False)), html[at:]
+        parts.append(("text", holder, open_tags[-1], html[at:]))
+    for x in elements:  # parents come first
+        x.cut = x.cut or x.hinted or x.parent.cut
+    for kind, name, x, text in parts:
+        yield kind, name, x.content, x.cut, text
 
 
 def fit_weights(pages: list[str]) -> dict[tuple[str, str], float]:

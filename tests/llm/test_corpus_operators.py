@@ -160,6 +160,19 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert main_text.main_texts(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("around, inner", [
+    ('<article class="post category-social">', ""), ('<main class="content no-sidebar">', ""),
+    ('<div class="site has-sidebar">', ""), ('<div class="widget"><h1>Title</h1>', "<article>"), ('<article class="social">', "")])
+def test_layout_names_cut_no_article(around, inner):
+    words = "The river rose again last night and the lower road is closed"
+    reply = "article" if "<article" in around + inner or "<main" in around else "div"
+    page = (f'<body><div class="site-footer">Imprint</div>{around}{inner}<p>{words}</p></article></main></div>'
+            f'<div id="comments" class="comments-area"><{reply} class="comment-body"><p>I disagree</p></{reply}></div>')
+    text = main_text.extract(page, {})
+    assert words in text and ("Title" in text) == ("Title" in around)
+    assert "disagree" not in text and "Imprint" not in text
+
+
 def test_toxicity_tolerates_gaps_and_inserted_characters(spark):
     rng = random.Random(1)
     prose = lambda: [rng.choice(["stone", "river", "cloud", "garden", "window"]) + rng.choice("abcdefgh") for _ in range(30)]
