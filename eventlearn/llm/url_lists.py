@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Leading parts of a path that an entry may name.
-PATH_PARTS = 3
-
 
 def list_key(url: Column) -> Column:
     """A URL or entry without scheme, user, port, query and fragment; the host in lower case."""
@@ -44,9 +41,7 @@ def candidate_keys(url: Column) -> Column:
     labels = F.split(F.regexp_extract(key, "^([^/]*)", 1), r"\.")
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
     parts = F.split(key, "/")
-    depth = F.least(F.size(parts) - 1, F.lit(PATH_PARTS))
-    paths = F.transform(F.filter(F.sequence(F.lit(1), F.lit(PATH_PARTS)), lambda i: i <= depth),
-                        lambda i: F.array_join(F.slice(parts, 1, i + 1), "/"))
+    paths = F.transform(parts, lambda _, i: F.array_join(F.slice(parts, 1, i + 1), "/"))
     return F.array_distinct(F.concat(domains, paths))
 
 

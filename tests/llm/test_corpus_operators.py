@@ -240,3 +240,10 @@ def test_lists_count_as_they_were_at_fetch_time(spark):
         "url string, fetched_at long, key string")
     got = [r["verdict"] for r in url_lists.judged_captures(captures, changes).orderBy("fetched_at", "url").collect()]
     assert Counter(got) == Counter({None: 5, "block": 1, "allow": 1})
+
+
+def test_list_entries_may_name_deep_paths(spark):
+    changes = spark.createDataFrame([("x.org/a/b/c/d/e", "block", 1)], "entry string, verdict string, changed_at long")
+    captures = spark.createDataFrame([("http://x.org/a/b/c/d/e/f", 2), ("http://x.org/a/b/c/d", 2)], "url string, fetched_at long")
+    got = {r["url"]: r["verdict"] for r in url_lists.judged_captures(captures, changes).collect()}
+    assert got == {"http://x.org/a/b/c/d/e/f": "block", "http://x.org/a/b/c/d": None}
