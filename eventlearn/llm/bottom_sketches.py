@@ -1,8 +1,9 @@
 """Near duplicates found by bottom-k sketches of one hash function.
 
 A sketch holds the ``KEPT`` smallest hashes of a document's n-grams.  Similar documents share most of
-them, so inverted lists of retained values bring them together.  Values that many documents retain are
-asked last: similar sketches share so many values that some common one is among the first ``keys`` of both.
+them, so inverted lists of retained values bring them together.  A list is named by two values that follow
+each other: similar sketches have such a pair in common, while documents that merely share a phrase seldom
+do, however large the corpus is.
 
 Only components are asked for, so a list doesn't become pairs of all its members.  Each is compared with
 the list's most typical member: the union of both sketches estimates their similarity, and whole texts
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 from math import comb
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from eventlearn.llm.components import components
 from eventlearn.llm.ngram_join import ngram_sets
 from eventlearn.llm.storage import read_table, stored
-from eventlearn.llm.words import small_batches, utf8
+from eventlearn.llm.words import mixed, small_batches, utf8
 
 #: Values in a sketch.
 KEPT = 64
@@ -46,17 +48,26 @@ def surely_shared(percent: int) -> int:
     return max(c, 1)
 
 
-def key_values(sketch: np.ndarray, n: int, percent: int, holders: np.ndarray) -> np.ndarray:
-    """The values under which a set of ``n`` n-grams is listed: those of its sketch with the fewest ``holders``.
+@cache
+def _leading(percent: int) -> int:
+    """Among how many leading values of the union of two similar sets both hold two neighbours, but for a chance of ``MISS``."""
+    p, before, none, count = percent / 100, 1.0, 1.0, 1
+    while none >= MISS:
+        before, none, count = none, (1 - p) * (none + p * before), count + 1
+    return count
 
-    A set that only equal ones resemble has none.
+
+def key_values(sketch: np.ndarray, n: int, percent: int) -> np.ndarray:
+    """The keys under which a set of ``n`` n-grams is listed: one for each two neighbours of its leading values.
+
+    Two values that follow each other in the union of two sets, and are in both, follow each other in each.
+    A set that only equal ones resemble has no keys.
     """
-    most = n * 100 // percent  # size of the largest similar set
-    if most == n:
+    apart = n * (100 - percent) // percent  # n-grams that only one of two similar sets has, at most
+    if not apart:
         return sketch[:0]
-    shared = surely_shared(percent) if n > KEPT else -(-n * percent // 100) - max(most - KEPT, 0)
-    order = np.lexsort((sketch, holders[sketch % np.uint64(CLASSES)]))
-    return sketch[order[: len(sketch) - shared + 1]]
+    first = sketch[: min(2 * apart + 2, _leading(percent))]
+    return mixed(first[:-1] * np.uint64(3) + first[1:])
 
 
 def may_be_similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -104,7 +115,7 @@ def _listed(classes: DataFrame, percent: int, holders: np.ndarray) -> DataFrame:
             yield pa.record_batch([
                 batch.column("row"), batch.column("n"),
                 pa.array([float(holders[s % np.uint64(CLASSES)].mean()) for s in sketches], pa.float64()),
-                pa.array([key_values(s, n, percent, holders).view(np.int64) for s, n in zip(sketches, sizes)],
+                pa.array([key_values(s, n, percent).view(np.int64) for s, n in zip(sketches, sizes)],
                          pa.list_(pa.int64()))], ["row", "n", "typical", "keys"])
 
     return classes.select("row", "n", "sketch").mapInArrow(keys, "row long, n long, typical double, keys array<long>")

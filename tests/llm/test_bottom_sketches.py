@@ -70,11 +70,10 @@ def test_no_documents(spark):
 
 def test_similar_sets_share_a_key():
     rng = np.random.default_rng(2)
-    holders = rng.integers(0, 3, bottom_sketches.CLASSES).astype(np.uint32)
     for n in [7, 20, 55, 64, 65, 70, 80, 300, 2_000]:
         for _ in range(40):
             a = np.unique(rng.integers(0, 2**63, n).astype(np.uint64))
             more = np.unique(np.concatenate([a, rng.integers(0, 2**63, n * 100 // 85 - n).astype(np.uint64)]))
-            keys = [set(bottom_sketches.key_values(s[: bottom_sketches.KEPT], len(s), 85, holders).tolist()) for s in (a, more)]
+            keys = [set(bottom_sketches.key_values(s[: bottom_sketches.KEPT], len(s), 85).tolist()) for s in (a, more)]
             assert keys[0] & keys[1]
             assert bottom_sketches.may_be_similar(a[: bottom_sketches.KEPT], more[: bottom_sketches.KEPT], 85)
