@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlearn.operators.coding import ERROR, apply_codes
 from eventlearn.plans.dictionaries import (app_codes, brand_codes, group_codes, label_codes,
                                            model_codes, phone_first_rows)
 from eventlearn.plans.usage import count_device_apps, count_device_labels
@@ -97,17 +98,18 @@ def split_devices(t: Tables) -> DataFrame:
     return train.unionByName(test)
 
 
-def one_hot_block(devices: DataFrame, first_phone: DataFrame, column: str, codes: DataFrame) -> DataFrame:
+def one_hot_block(devices: DataFrame, first_phone: DataFrame, column: str, codes: DataFrame,
+                  unknown: str = ERROR) -> DataFrame:
     """A single 1.0 at the code of the device's brand or model; none when null."""
-    phone = first_phone.select("device_id", column).where(F.col(column).isNotNull())
-    coded = devices.select("split", "device_id").join(phone, "device_id").join(codes, column)
+    phones = devices.select("split", "device_id").join(first_phone.select("device_id", column), "device_id")
+    coded = apply_codes(phones, codes, column, unknown)
     return coded.select("split", "device_id", F.col("code").cast("int").alias("code"),
                         F.lit(1.0).alias("value"))
 
 
-def bag_block(devices: DataFrame, counts: DataFrame, key: str, codes: DataFrame) -> DataFrame:
+def bag_block(devices: DataFrame, counts: DataFrame, key: str, codes: DataFrame, unknown: str = ERROR) -> DataFrame:
     """Log-damped counts of a device's apps or labels at their codes."""
-    joined = counts.join(devices.select("split", "device_id"), "device_id").join(codes, key)
+    joined = apply_codes(counts.join(devices.select("split", "device_id"), "device_id"), codes, key, unknown)
     return joined.select("split", "device_id", F.col("code").cast("int").alias("code"),
                          F.col("weight").alias("value"))
 
@@ -121,8 +123,12 @@ class FeatureBlocks:
 
 
 def build_blocks(t: Tables, dicts: FeatureDictionaries, devices: DataFrame | None = None,
-                 app_events: DataFrame | None = None, events: DataFrame | None = None) -> FeatureBlocks:
-    """The four blocks in long form for the given devices (default: both splits)."""
+                 app_events: DataFrame | None = None, events: DataFrame | None = None,
+                 unknown: str = ERROR) -> FeatureBlocks:
+    """The four blocks in long form for the given devices (default: both splits).
+
+    A value that the dictionaries don't know fails the job, or is left out with ``unknown="skip"``.
+    """
     devices = devices if devices is not None else split_devices(t)
     app_events = app_events if app_events is not None else t.app_events
     events = events if events is not None else t.events
@@ -130,10 +136,10 @@ def build_blocks(t: Tables, dicts: FeatureDictionaries, devices: DataFrame | Non
     apps = count_device_apps(app_events, events)
     labels = count_device_labels(apps, t.app_labels)
     return FeatureBlocks(
-        brand=one_hot_block(devices, first, "phone_brand", dicts.brand),
-        model=one_hot_block(devices, first, "device_model", dicts.model),
-        app=bag_block(devices, apps, "app_id", dicts.app),
-        label=bag_block(devices, labels, "label_id", dicts.label),
+        brand=one_hot_block(devices, first, "phone_brand", dicts.brand, unknown),
+        model=one_hot_block(devices, first, "device_model", dicts.model, unknown),
+        app=bag_block(devices, apps, "app_id", dicts.app, unknown),
+        label=bag_block(devices, labels, "label_id", dicts.label, unknown),
     )
 
 
