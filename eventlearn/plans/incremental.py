@@ -1,31 +1,29 @@
-"""Keep a stored device-by-app count table current by merging daily slices of usage.
-
-Usage rows are dated by their report's calendar day (reports counted once
-per event id).  The per-(day, device, app) counts come from one aggregation
-that is written once; each day is then merged into the stored table, oldest
-first: a key already present adds its count, a new key is inserted, and
-``last_day`` moves to the slice's day.
-
-Every merge writes a new version of the table into a folder named after its
-day.  A version counts as applied only when Spark's commit marker is there,
-so a run that stops half way restarts at the first day without a committed
-version, and a day that was applied is never applied again.
+"""Keep stored tables current as usage arrives: device-by-app counts and device features.
+
+Usage files that haven't been seen are counted once, per report day, device and app.  These counts are a load:
+they are written next to the stored table, and the files are noted as seen in the same step.  Then each day of
+the load is merged into the table, oldest first.  Days and files are batches of a ``KeyedTable``, so a run that
+stops half way goes on where it stopped, and nothing is applied twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlearn.functions.scalar import log_count
-from eventlearn.session import input_fingerprint, path_exists, work_path
-from eventlearn.sources.tables import Tables, table_path
+from eventlearn.session import input_files, input_fingerprint, stable_key, work_path
+from eventlearn.sources.keyed_table import KeyedTable
+from eventlearn.sources.tables import Tables, read_files, table_path
 
 KEY = ["device_id", "app_id"]
-ROW_COLUMNS = ["split", "device_id", "row_id", "label", "indices", "values"]
+COUNTS = "device_id BIGINT, app_id BIGINT, n BIGINT, last_day DATE"
+FEATURES = "split STRING, device_id BIGINT, row_id BIGINT, label INT, indices ARRAY<INT>, values ARRAY<DOUBLE>"
 UNDATED = "undated"
-# part of every stored table's key: a change of layout starts new tables
-STORE_LAYOUT = 2
+# part of every stored table's place: a change of layout starts new tables
+STORE_LAYOUT = 3
 
 
 def daily_device_app_counts(app_events: DataFrame, events: DataFrame) -> DataFrame:
@@ -35,57 +33,67 @@ def daily_device_app_counts(app_events: DataFrame, events: DataFrame) -> DataFra
     return owned.groupBy("day", *KEY).agg(F.count(F.lit(1)).alias("n"))
 
 
-def merge_slice(target: DataFrame | None, slice_counts: DataFrame) -> DataFrame:
-    """Upsert one day's (device_id, app_id, n, last_day) into the stored table."""
-    if target is None:
-        return slice_counts.select(*KEY, "n", "last_day")
-    old = target.select(*KEY, F.col("n").alias("_old_n"), F.col("last_day").alias("_old_day"))
-    merged = old.join(slice_counts, KEY, "full")
-    return merged.select(
-        *KEY,
-        (F.coalesce("_old_n", F.lit(0)) + F.coalesce("n", F.lit(0))).cast("bigint").alias("n"),
-        F.when(F.col("n").isNotNull(), F.col("last_day")).otherwise(F.col("_old_day")).alias("last_day"))
+def add_counts(rows: DataFrame) -> DataFrame:
+    """Old and new counts added up by device and app, with the latest day."""
+    return rows.groupBy(*KEY).agg(F.sum("n").alias("n"), F.max("last_day").alias("last_day"))
+
+
+def _tag(day: Column) -> Column:
+    return F.coalesce(day.cast("string"), F.lit(UNDATED))
+
+
+def _in_order(tags: DataFrame) -> list[str]:
+    """The distinct ``tag`` values, one per calendar day in the data; rows without a day come first."""
+    return sorted((r["tag"] for r in tags.select("tag").distinct().collect()), key=lambda t: (t != UNDATED, t))
+
+
+def stage_load(table: KeyedTable, daily: DataFrame, notes: list[str]) -> None:
+    """Write daily counts next to ``table`` to be merged; ``notes`` name what they were counted from."""
+    name = uuid.uuid4().hex
+    daily.withColumn("tag", _tag(F.col("day"))).write.partitionBy("tag").parquet(f"{table.path}/loads/{name}")
+    table.update(f"load {name}", notes=notes)
 
 
-def _tag(day) -> str:
-    return UNDATED if day is None else day.isoformat()
+def open_loads(table: KeyedTable) -> list[str]:
+    """Loads that are written but not merged to the end."""
+    batches = table.batches()
+    return [b for b in batches if b.startswith("load ") and b.count(" ") == 1 and f"{b} done" not in set(batches)]
 
 
-def merge_daily_counts(spark: SparkSession, daily: DataFrame, store: str) -> str:
-    """Apply every day of ``daily`` to the table under ``store``; return the newest version's path.
+def load_days(table: KeyedTable, load: str) -> dict[str, DataFrame]:
+    """The counts of a load by day, oldest first."""
+    schema = "day DATE, device_id BIGINT, app_id BIGINT, n BIGINT, tag STRING"
+    counts = table.spark.read.schema(schema).parquet(f"{table.path}/loads/{load.split()[1]}")
+    return {tag: counts.where(F.col("tag") == tag).withColumnRenamed("day", "last_day") for tag in _in_order(counts)}
 
-    The day list has one entry per calendar day in the data, so it is small;
-    the counts themselves never leave the cluster.  Rows without a report day
-    form one undated slice, applied first.
+
+def merge_loads(table: KeyedTable) -> None:
+    """Merge all days of all open loads into ``table``."""
+    for load in open_loads(table):
+        for tag, counts in load_days(table, load).items():
+            table.update(f"{load} {tag}", counts, add_counts)
+        table.update(f"{load} done")
+
+
+def merge_new_usage(spark: SparkSession, data_dir: str, table: KeyedTable) -> None:
+    """Merge the usage of all files that have arrived since the last run.
+
+    Usage rows whose report isn't known when their file is read are dropped.
     """
-    slices_path = f"{store}/slices"
-    if not path_exists(spark, f"{slices_path}/_SUCCESS"):
-        daily.withColumn("tag", F.coalesce(F.col("day").cast("string"), F.lit(UNDATED))).write.mode(
-            "overwrite").partitionBy("tag").parquet(slices_path)
-    slices = spark.read.parquet(slices_path)
-    days = sorted((r["day"] for r in slices.select("day").distinct().collect()),
-                  key=lambda d: (d is not None, d))
-    previous = None
-    for day in days:
-        version = f"{store}/versions/day={_tag(day)}"
-        if not path_exists(spark, f"{version}/_SUCCESS"):
-            target = spark.read.parquet(previous) if previous else None
-            today = slices.where(F.col("tag") == _tag(day)).select(*KEY, "n", F.col("day").alias("last_day"))
-            merge_slice(target, today).write.mode("overwrite").parquet(version)
-        previous = version
-    return previous
+    files = input_files(spark, table_path(data_dir, "app_events"))
+    new = [name for name in files if name not in set(table.batches())]
+    if new:
+        usage = read_files(spark, "app_events", [files[name] for name in new])
+        stage_load(table, daily_device_app_counts(usage, Tables(spark, data_dir).events), new)
+    merge_loads(table)
 
 
 def device_app_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Device-by-app counts built by merging each day's usage into a stored table."""
-    t = Tables(spark, data_dir)
-    store = work_path(spark, "merged_counts", f"v{STORE_LAYOUT}", input_fingerprint(
-        spark, table_path(data_dir, "app_events"), table_path(data_dir, "device_events")))
-    newest = merge_daily_counts(spark, daily_device_app_counts(t.app_events, t.events), store)
-    if newest is None:
-        return spark.createDataFrame([], "device_id BIGINT, app_id BIGINT, n BIGINT, weight DOUBLE, last_day DATE")
-    table = spark.read.parquet(newest)
-    return table.select(*KEY, "n", log_count("n").alias("weight"), "last_day")
+    """Device-by-app counts built by merging each day's new usage into a stored table."""
+    place = work_path(spark, "merged_counts", f"v{STORE_LAYOUT}", stable_key(table_path(data_dir, "app_events")))
+    table = KeyedTable(spark, place, COUNTS, ["device_id"])
+    merge_new_usage(spark, data_dir, table)
+    return table.rows().select(*KEY, "n", log_count("n").alias("weight"), "last_day")
 
 
 DEVICE_APP_COUNTS_MERGE_SQL = """
@@ -104,21 +112,19 @@ INPUTS = ("gender_age_train", "gender_age_test", "phone_brand_device_model", "de
           "app_labels")
 
 
-def _report_days(events: DataFrame) -> DataFrame:
-    """(device_id, day) of every report, copies of an event once."""
-    return events.dropDuplicates(["event_id"]).select("device_id", F.to_date("timestamp").alias("day")).distinct()
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """One row per device of a split: the new one if there is one."""
+    rest = F.struct("row_id", "label", "indices", "values")
+    return rows.groupBy("split", "device_id").agg(F.max_by(rest, "_new").alias("x")).select("split", "device_id", "x.*")
 
 
 def incremental_feature_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored per-device feature table kept current day by day, replacing only changed devices.
 
-    Dictionaries and layout are those of the full feature job.  The table
-    starts with each device's brand and model entries.  For each report day,
-    oldest first (undated reports first of all), the devices that reported
-    that day get their app and label entries rebuilt from the usage counts of
-    all days so far, taken from the merged count table, and their rows are
-    replaced; other rows are carried over.  Each day's table is a version
-    folder committed once, so a restart resumes at the first missing day.
+    Dictionaries and layout are those of the full feature job, so changed inputs start a new table.  It starts
+    with each device's brand and model entries.  For each report day, oldest first (undated reports first of
+    all), the devices that reported that day get their app and label entries rebuilt from the usage counts of
+    all days so far, and their rows are replaced; buckets without such a device aren't rewritten.
     """
     from eventlearn.plans.dictionaries import phone_first_rows
     from eventlearn.plans.features import (FeatureBlocks, bag_block, fit_dictionaries, one_hot_block,
@@ -128,47 +134,34 @@ def incremental_feature_update(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     store = work_path(spark, "feature_updates", f"v{STORE_LAYOUT}", input_fingerprint(
         spark, *[table_path(data_dir, name) for name in INPUTS]))
+    counts = KeyedTable(spark, f"{store}/counts", COUNTS, ["device_id"])
+    table = KeyedTable(spark, f"{store}/rows", FEATURES, ["device_id"])
+    if not counts.batches():
+        stage_load(counts, daily_device_app_counts(t.app_events, t.events), [])
+    load = counts.batches()[0]
+    counted = load_days(counts, load)
+
     dicts = fit_dictionaries(t)
     devices = split_devices(t)
     first = phone_first_rows(t.get("phone_brand_device_model", with_position=True))
-    merge_daily_counts(spark, daily_device_app_counts(t.app_events, t.events), f"{store}/counts")
-    counted_days = {_tag(r["day"]) for r in
-                    spark.read.parquet(f"{store}/counts/slices").select("day").distinct().collect()}
-    report_days = _report_days(t.events)
-    days = sorted((r["day"] for r in report_days.select("day").distinct().collect()),
-                  key=lambda d: (d is not None, d))
-    no_entries = spark.createDataFrame([], "split STRING, device_id BIGINT, code INT, value DOUBLE")
-
-    def phone_blocks(devs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return (one_hot_block(devs, first, "phone_brand", dicts.brand),
-                one_hot_block(devs, first, "device_model", dicts.model))
-
-    previous = f"{store}/rows/start"
-    if not path_exists(spark, f"{previous}/_SUCCESS"):
-        brand, model = phone_blocks(devices)
-        stack_blocks(devices, FeatureBlocks(brand, model, no_entries, no_entries), dicts).write.mode(
-            "overwrite").parquet(previous)
-    counts_version = None
-    for day in days:
-        if _tag(day) in counted_days:
-            counts_version = f"{store}/counts/versions/day={_tag(day)}"
-        version = f"{store}/rows/day={_tag(day)}"
-        if not path_exists(spark, f"{version}/_SUCCESS"):
-            today = report_days.where(F.col("day").isNull() if day is None else F.col("day") == F.lit(day))
-            changed = today.select("device_id").distinct()
-            changed_devices = devices.join(changed, "device_id", "left_semi")
-            if counts_version is None:
-                apps = no_entries.select(F.col("device_id"), F.lit(None).cast("bigint").alias("app_id"),
-                                         F.lit(0.0).alias("weight")).limit(0)
-            else:
-                apps = spark.read.parquet(counts_version).join(changed, "device_id", "left_semi").select(
-                    "device_id", "app_id", log_count("n").alias("weight"))
-            labels = count_device_labels(apps, t.app_labels)
-            brand, model = phone_blocks(changed_devices)
-            fresh = stack_blocks(changed_devices, FeatureBlocks(
-                brand, model, bag_block(changed_devices, apps, "app_id", dicts.app),
-                bag_block(changed_devices, labels, "label_id", dicts.label)), dicts)
-            kept = spark.read.parquet(previous).join(changed, "device_id", "left_anti")
-            kept.unionByName(fresh).select(*ROW_COLUMNS).write.mode("overwrite").parquet(version)
-        previous = version
-    return spark.read.parquet(previous).select(*ROW_COLUMNS)
+
+    def encoded(devs: DataFrame, apps: DataFrame) -> DataFrame:
+        labels = count_device_labels(apps, t.app_labels)
+        return stack_blocks(devs, FeatureBlocks(
+            one_hot_block(devs, first, "phone_brand", dicts.brand), one_hot_block(devs, first, "device_model", dicts.model),
+            bag_block(devs, apps, "app_id", dicts.app), bag_block(devs, labels, "label_id", dicts.label)), dicts)
+
+    weighed = lambda rows: rows.select(*KEY, log_count("n").alias("weight"))
+    applied = set(table.batches())
+    if "start" not in applied:
+        table.update("start", encoded(devices, weighed(spark.createDataFrame([], COUNTS))), newest_rows)
+    reports = (t.events.dropDuplicates(["event_id"])
+               .select("device_id", _tag(F.to_date("timestamp")).alias("tag")).distinct())
+    for tag in _in_order(reports):
+        if tag in counted:
+            counts.update(f"{load} {tag}", counted[tag], add_counts)
+        if tag not in applied:
+            changed = reports.where(F.col("tag") == tag).select("device_id")
+            apps = counts.rows().join(changed, "device_id", "left_semi")
+            table.update(tag, encoded(devices.join(changed, "device_id", "left_semi"), weighed(apps)), newest_rows)
+    return table.rows()

@@ -93,23 +93,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def input_files(spark: SparkSession, *paths: str) -> dict[str, str]:
+    """The files under ``paths``, by a name that changes with their size or modification time; from metadata only."""
+    sc = spark.sparkContext
+    found = {}
+    for path in paths:
+        hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+        files = fs.listFiles(hpath, True) if fs.exists(hpath) else None
+        while files is not None and files.hasNext():
+            status = files.next()
+            place = status.getPath().toString()
+            if not status.getPath().getName().startswith(("_", ".")):
+                found[f"{place}|{status.getLen()}|{status.getModificationTime()}"] = place
+    return found
+
+
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A digest of the files under ``paths`` (name, size, modification time), from metadata only.
+    """A digest of the files under ``paths``.
 
     Stored tables keyed by it are reused only while their inputs are unchanged.
     """
-    sc = spark.sparkContext
-    jvm = sc._jvm
-    conf = sc._jsc.hadoopConfiguration()
-    entries = []
-    for path in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(conf)
-        if not fs.exists(hpath):
-            entries.append(f"{path}|missing")
-            continue
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            status = files.next()
-            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-    return stable_key(*sorted(entries))
+    return stable_key(*paths, *sorted(input_files(spark, *paths)))

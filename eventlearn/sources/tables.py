@@ -117,6 +117,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, with_position: boo
     return attach_stored_position(located, position_col)
 
 
+def read_files(spark: SparkSession, name: str, files: list[str]) -> DataFrame:
+    """Some files of a raw input with its declared schema."""
+    return _check_and_select(spark.read.parquet(*files), name, SCHEMAS[name], [])
+
+
 def attach_stored_position(located: DataFrame, position_col: str) -> DataFrame:
     """Turn (``_file``, ``_row``) into a gapless stored position.
 
