@@ -7,8 +7,8 @@ do, however large the corpus is.
 
 Only components are asked for, so a list doesn't become pairs of all its members.  Each is compared with
 the list's most typical member: the union of both sketches estimates their similarity, and whole texts
-confirm it.  Members that no such pair has joined are compared exactly with the rest of their list, in
-cells of bounded size.
+confirm it.  Members that no such pair has joined are compared with the rest of their list, in cells of
+bounded size: first by sketches, then exactly.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ PARTNERS = 1_000
 SIDE, SET_COST = 4_000_000, 1_000
 
 
+@cache
 def surely_shared(percent: int) -> int:
     """How many of ``KEPT`` values two sets of similarity ``percent`` / 100 share but for a chance of ``MISS``."""
     p, below, c = percent / 100, 0.0, 0
@@ -188,6 +189,17 @@ def _cells(members: DataFrame) -> DataFrame:
     return loose.unionByName(rest)
 
 
+def _overlaps(sets: list[np.ndarray], asked: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the ``asked`` sets its place and how many members it shares with every set."""
+    sizes = np.array([len(s) for s in sets])
+    values, code = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    for i in np.flatnonzero(asked):
+        held = np.zeros(len(values), bool)
+        held[code[starts[i]: starts[i] + sizes[i]]] = True
+        yield int(i), np.add.reduceat(held[code], starts, dtype=np.int64)
+
+
 def links_in_cell(sets: list[np.ndarray], loose: np.ndarray, root: np.ndarray, apart: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links of ``loose`` sets to others that join the components ``root``, one for each two that meet.
 
@@ -195,26 +207,44 @@ def links_in_cell(sets: list[np.ndarray], loose: np.ndarray, root: np.ndarray, a
     """
     root, links = root.copy(), []
     sizes = np.array([len(s) for s in sets])
-    values, code = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.cumsum(sizes) - sizes
-    for i in np.flatnonzero(loose):
-        held = np.zeros(len(values), bool)
-        held[code[starts[i]: starts[i] + sizes[i]]] = True
-        both = np.add.reduceat(held[code], starts, dtype=np.int64)
+    for i, both in _overlaps(sets, loose):
         near = (100 * both >= percent * (sizes + sizes[i] - both)) & ((apart != apart[i]) | (apart < 0))
         while len(found := np.flatnonzero(near & (root != root[i]))):
-            links.append((int(i), int(found[0])))
+            links.append((i, int(found[0])))
             root[root == root[found[0]]] = root[i]
     return links
 
 
+def _meeting_elsewhere(group: pa.Table) -> np.ndarray:
+    """Equal for members of a cell that are compared in another list, negative for those that have no other."""
+    key, home = (group[c].to_numpy() for c in ("key", "home"))
+    return np.where(home == key, -1, np.unique(home, return_inverse=True)[1])
+
+
+def _with_partner(cells: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The members of ``cells`` whose sketch allows a link to another component there; only their texts are needed."""
+    def pick(group: pa.Table) -> pa.Table:
+        sketches = [np.frombuffer(s, np.uint64) for s in group["sketch"].to_pylist()]
+        sizes, root, apart = np.array([len(s) for s in sketches]), group["root"].to_numpy(), _meeting_elsewhere(group)
+        picked = np.zeros(len(sketches), bool)
+        for i, both in _overlaps(sketches, group["turn"].to_numpy() == 0):
+            union = sizes + sizes[i] - both
+            near = np.where(union < KEPT, 100 * both >= percent * union, both >= surely_shared(percent))
+            near &= (root != root[i]) & ((apart != apart[i]) | (apart < 0))
+            picked |= near
+            picked[i] |= near.any()
+        return group.drop_columns("sketch").filter(pa.array(picked))
+
+    members = cells.select("key", "i", "j", "row", "root", "home", "turn")
+    return (members.join(classes.select("row", "sketch"), "row").select(*members.columns, "sketch")
+            .groupBy("key", "i", "j").applyInArrow(pick, members.schema))
+
+
 def _links_in_cells(rows: DataFrame, cells: DataFrame, size: int, percent: int) -> DataFrame:
     def compare(group: pa.Table) -> pa.Table:
-        key, row, home = (group[c].to_numpy() for c in ("key", "row", "home"))
-        names, apart = np.unique(home, return_inverse=True)
-        apart = np.where(home == key, -1, apart)
+        row = group["row"].to_numpy()
         links = links_in_cell(ngram_sets(utf8(group["text"]), size), group["turn"].to_numpy() == 0,
-                              group["root"].to_numpy(), apart, percent)
+                              group["root"].to_numpy(), _meeting_elsewhere(group), percent)
         return pa.table({"a": pa.array([row[i] for i, _ in links], pa.int64()),
                          "b": pa.array([row[j] for _, j in links], pa.int64())})
 
@@ -252,7 +282,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     # in a list of two, one was the pivot
     placed = (members.where("size > 2").select("key", "row", "n", "size").join(roots, "row", "left")
               .withColumn("root", F.coalesce("root", "row")))
-    cells = stored(_cells(stored(placed, "sketch-members")), "sketch-cells")
+    cells = stored(_with_partner(_cells(stored(placed, "sketch-members")), classes, percent), "sketch-cells")
     more = stored(_links_in_cells(rows, cells, size, percent), "sketch-links")
     roots = components(links.union(more))
 
