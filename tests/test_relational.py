@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from eventlearn.plans import dictionaries, features, submission, targets, usage
+from eventlearn.plans import context_features, dictionaries, features, submission, targets, usage
 from oracle import assert_same_rows, duckdb_frame
 
 CASES = [
@@ -32,6 +32,7 @@ CASES = [
     (features.app_bag_block, features.APP_BAG_BLOCK_SQL),
     (features.label_bag_block, features.LABEL_BAG_BLOCK_SQL),
     (features.device_feature_matrix, features.DEVICE_FEATURE_MATRIX_SQL),
+    (context_features.context_feature_matrix, context_features.CONTEXT_FEATURE_MATRIX_SQL),
     (features.block_shapes, features.BLOCK_SHAPES_SQL),
     (targets.stratified_fold_sizes, targets.STRATIFIED_FOLD_SIZES_SQL),
     (targets.group_class_priors, targets.GROUP_CLASS_PRIORS_SQL),
