@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -173,6 +174,56 @@ def test_layout_names_cut_no_article(around, inner):
     assert "disagree" not in text and "Imprint" not in text
 
 
+@pytest.fixture(scope="module")
+def layout_weights():
+    """From made-up pages with one advert, a menu and an article of titles and paragraphs."""
+    words = "the river rose again last night " * 9
+    page = (f'<body><nav><ul><li>Home</li><li>News</li></ul></nav><div class="ad">Buy one now</div><article><h1>Rain</h1>'
+            f'<p>{words}</p><p>{words}</p></article><div class="ad">Buy two now</div><p>Imprint</p><footer>Us</footer>')
+    return main_text.fit_weights(main_text.layout_counts(page * 20))
+
+
+STORY = " ".join(f"word{i}" for i in range(50))
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<article><h1>T</h1><div>{STORY}</div></article>", f"T\n{STORY}"),
+    (f"<article><h1>T</h1><p>{STORY}</p><ul>{'<li>one item</li>' * 12}</ul><p>The end</p></article>",
+     "\n".join(["T", STORY, *["one item"] * 12, "The end"])),
+    (f"<article><p>{STORY}</p><ul>{'<li>one item</li>' * 12}</ul></article>", "\n".join([STORY, *["one item"] * 12])),
+    ("<p title=It's>one two three</p><p>four five</p>", "one two three\nfour five"),
+    ('<p title="a > b">one</p>', "one"), ("<p title='", "")])
+def test_whole_articles_are_kept(layout_weights, page, text):
+    assert main_text.extract(page, layout_weights) == text
+
+
+@pytest.mark.parametrize("name", ["navbar", "site-header", "masthead", "commentlist", "left-sidebar", "footer-widgets",
+                                  "related-articles", "newsletter-signup", "ad-slot"])
+def test_blocks_around_the_article_are_cut(layout_weights, name):
+    block = f'<div class="{name}"><p>Something else to read</p></div>'
+    assert main_text.extract(f"<body>{block}<div><p>{STORY}</p></div>{block}", layout_weights) == STORY
+
+
+def test_stretch_has_the_highest_sum_of_all():
+    rng = random.Random(3)
+    weights = {("text", "p"): 1.0, ("text", "td"): -0.7, ("text", "h2"): 0.3, ("tag", "p"): -0.9, ("tag", "td"): -0.4}
+    for _ in range(60):
+        blocks = [(rng.choice(["p", "td", "h2"]), [f"w{i}_{k}" for k in range(rng.randrange(1, 5))]) for i in range(9)]
+        page = "".join(f"<{tag}>{' '.join(words)}</{tag}>" for tag, words in blocks)
+        cost = lambda tag: weights.get(("tag", tag), -0.1)
+        score = lambda part: (sum(len(words) * weights["text", tag] + 2 * cost(tag) for tag, words in part)
+                              - cost(part[0][0]) - cost(part[-1][0]))
+        best = max((blocks[i:j] for i in range(9) for j in range(i + 1, 10)), key=score)
+        found = main_text.extract(page, weights).split("\n") if score(best) > 0 else []
+        assert not found or abs(score([b for b in blocks if " ".join(b[1]) in found]) - score(best)) < 1e-9
+
+
+def test_open_tags_take_linear_time():
+    start = time.perf_counter()
+    main_text.extract("<div><b>word" * 100_000 + "</i>" * 100_000, {})
+    assert time.perf_counter() - start < 30
+
+
 def test_toxicity_tolerates_gaps_and_inserted_characters(spark):
     rng = random.Random(1)
     prose = lambda: [rng.choice(["stone", "river", "cloud", "garden", "window"]) + rng.choice("abcdefgh") for _ in range(30)]
