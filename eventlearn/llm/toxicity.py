@@ -12,6 +12,7 @@ of a weight for each subsequence, and scoring looks up a handful of numbers for
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,9 @@ LANDMARKS, ROUNDS = 200, 4
 WORST, CALM = 4, -2.0
 #: Bytes of a word that are looked at together; longer words are read in overlapping stretches.
 SPAN = 24
+#: Three or more single characters in a row with white space between them.
+_CHARACTER = rb"(?:[!-\x7f]|[\xc0-\xff][\x80-\xbf]++)"
+_SPACED = re.compile(rb"(?<!\S)(?:%b\s++){2,}%b(?!\S)" % (_CHARACTER, _CHARACTER))
 #: Places of the second and third character after the first, with the weight of their gaps.
 _SHAPES = [(1, 2, 1.0), (2, 3, 0.6), (1, 3, 0.6), (2, 4, 0.36), (3, 4, 0.36), (1, 4, 0.36)]
 _TABLE_BITS = 18
@@ -43,13 +47,23 @@ class Model:
     curve: np.ndarray  # weights of a document's worst words, and an offset
 
 
+def with_spaced_words(text: bytes) -> bytes:
+    """The text, followed by the words that it spells with white space between the letters."""
+    return b" ".join([text, *(b"".join(run.split()) for run in _SPACED.findall(text))])
+
+
+def stretches(word: bytes) -> list[bytes]:
+    """The lower-cased word with a mark at its start, in overlapping parts of ``SPAN`` bytes."""
+    word = b"^" + word.lower()
+    return [word[at: at + SPAN] for at in range(0, max(len(word) - 5, 1), SPAN - 5)]
+
+
 def letters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Words as rows of ``SPAN`` lower-cased bytes, 0 after the end, and which word each row is from."""
     rows, owner = [], []
     for i, w in enumerate(words):
-        w = b"^" + w.lower()
-        for at in range(0, max(len(w) - 5, 1), SPAN - 5):
-            rows.append(w[at: at + SPAN].ljust(SPAN, b"\0"))
+        for part in stretches(w):
+            rows.append(part.ljust(SPAN, b"\0"))
             owner.append(i)
     return np.frombuffer(b"".join(rows), np.uint8).reshape(-1, SPAN), np.array(owner, np.int64)
 
@@ -69,10 +83,9 @@ def _lengths(rows: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(sum(gap * gap * np.maximum(n - k, 0) for _, k, gap in _SHAPES), 1.0))
 
 
-def _features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse kernel features of the first ``SPAN`` bytes of each word: row, subsequence, value."""
-    rows = np.frombuffer(b"".join((b"^" + w.lower())[:SPAN].ljust(SPAN, b"\0") for w in words),
-                         np.uint8).reshape(-1, SPAN)
+def _features(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sparse kernel features of ``stretches`` of words: row, subsequence, value."""
+    rows = np.frombuffer(b"".join(p.ljust(SPAN, b"\0") for p in parts), np.uint8).reshape(-1, SPAN)
     norm, out = _lengths(rows), []
     for code, value in subsequences(rows):
         at = np.flatnonzero(value)
@@ -91,7 +104,7 @@ def _kernel(features: tuple, landmarks: list[bytes], n: int) -> np.ndarray:
 
 
 def _word_scores(words: list[bytes], table: np.ndarray) -> np.ndarray:
-    """The weights in ``table`` of each word's first ``SPAN`` bytes, summed."""
+    """The weights in ``table`` of each stretch of a word, summed."""
     out = [np.zeros(0)]
     for at in range(0, len(words), _WORDS_AT_ONCE):
         part = words[at: at + _WORDS_AT_ONCE]
@@ -125,7 +138,7 @@ def train(texts: list[bytes], toxic: list[int]) -> Model:
     label = np.array(toxic, int)
     if len(set(toxic)) < 2:
         return Model(np.zeros(1 << _TABLE_BITS), np.array([0.0] * WORST + [9.0 if label.any() else -9.0]))
-    bags = [sorted(set(t.lower().split())) for t in texts]
+    bags = [sorted({part for w in set(with_spaced_words(t).lower().split()) for part in stretches(w)}) for t in texts]
     vocabulary = sorted(set().union(*bags))
     index = {w: i for i, w in enumerate(vocabulary)}
     bags = [np.array([index[w] for w in bag], int) for bag in bags]
@@ -190,6 +203,7 @@ def _curve(x: np.ndarray, label: np.ndarray) -> np.ndarray:
 
 def worst_words(texts: list[bytes], table: np.ndarray) -> np.ndarray:
     """The ``WORST`` highest word scores of each text, each distinct word once; ``CALM`` where there are fewer."""
+    texts = [with_spaced_words(t) for t in texts]
     hashes, bounds = hashed_words(texts, fold_case=True)
     _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
     words = b" ".join(texts).split()

@@ -237,6 +237,19 @@ def test_toxicity_tolerates_gaps_and_inserted_characters(spark):
     assert toxicity.train([b"x"], [0]).curve[-1] < 0
 
 
+def test_toxicity_reads_long_words_and_spaced_letters():
+    rng = random.Random(2)
+    joined = lambda n: "".join(rng.choice(["stone", "river", "cloud", "garden", "window"]) for _ in range(n))
+    calm = lambda: [joined(8) for _ in range(12)]
+    bad = lambda: [*calm(), joined(7) + "grumblik"]  # a made-up insult
+    rows = [(" ".join(bad() if i % 4 == 0 else calm()), int(i % 4 == 0)) for i in range(200)]
+    model = toxicity.train([t.encode() for t, _ in rows], [y for _, y in rows])
+    new = [bad(), [*calm(), "g r u m b l i k"], calm(), [*calm(), "r i v e r"]]
+    worst = toxicity.worst_words([" ".join(words).encode() for words in new], model.table)
+    assert [x > 0 for x in worst @ model.curve[:-1] + model.curve[-1]] == [True, True, False, False]
+    assert toxicity.with_spaced_words("a bc ü b\tc d".encode()).decode() == "a bc ü b\tc d übcd"
+
+
 def test_pieces_round_trip_and_best_segmentations(docs):
     with open(piece_lattice.vocabulary_path(), "rb") as file:
         lattice = piece_lattice.PieceLattice(file.read(), best=5)
