@@ -7,7 +7,9 @@ order, a walk carries the overlap so far from a node to all sets below it, and l
 as what remains can't reach the needed overlap.
 
 Only components are asked for, so a group of thousands of near copies needs no pair of all its members:
-every member is first compared with one pivot of each group it is in.  In groups that are still in pieces,
+every member is first compared with one pivot of each group it is in.  Where two sets meet under the first
+n-gram they share, they have no more in common than what follows it in either; pairs for which that is too
+little are left to the n-gram they share first, if any.  In groups that are still in pieces,
 members are compared with the closest one of another piece, and at last with all of other pieces.  Parity
 sketches, which bound the difference of two sets, tell what can be close.
 """
@@ -211,7 +213,7 @@ def _in_cells(members: DataFrame, crowded: DataFrame) -> DataFrame:
     return (placed.withColumn("block", block).withColumn("met", met)
             .withColumn("cell", F.xxhash64("key", F.least("block", "met"), F.greatest("block", "met")))
             .withColumn("side", F.signum(F.col("block") - F.col("met")).cast("int"))
-            .select("cell", "side", "key", "row", "root", "n", "sketch"))
+            .select("cell", "side", "key", "row", "root", "n", "reach", "sketch"))
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -234,7 +236,8 @@ def _near_in_pieces(members: DataFrame, percent: int, nearest: bool) -> DataFram
     With ``nearest``, each member is paired with the closest of these in its cell only.
     """
     def pairs(group: pa.Table) -> pa.Table:
-        cell, side, key, row, root, n = (group[c].to_numpy() for c in ("cell", "side", "key", "row", "root", "n"))
+        cell, side, key, row, root, n, reach = (
+            group[c].to_numpy() for c in ("cell", "side", "key", "row", "root", "n", "reach"))
         sketches, none = group["sketch"].to_pylist(), np.zeros(0, np.int64)
         width = np.array([len(x) for x in sketches], np.int64)
         a, b, shared = [none], [none], [none]
@@ -248,11 +251,11 @@ def _near_in_pieces(members: DataFrame, percent: int, nearest: bool) -> DataFram
             edges = np.flatnonzero(np.diff(cell[place], prepend=~cell[place[:1]], append=~cell[place[-1:]]))
             for start, end in zip(edges[:-1], edges[1:]):
                 own = place[start:end]
-                m, c, s = n[own], root[own], side[own]
+                m, c, s, most = n[own], root[own], side[own], reach[own]
                 for i in range(int((width[own] == size).sum())):
                     y = i + 1 + np.flatnonzero((c[i + 1:] != c[i]) & ((s[i + 1:] != s[i]) | (s[i] == 0))
-                                               & (100 * np.minimum(m[i + 1:], m[i])
-                                                  >= percent * np.maximum(m[i + 1:], m[i])))
+                                               & ((100 + percent) * np.minimum(most[i + 1:], most[i])
+                                                  >= percent * (m[i + 1:] + m[i])))
                     if len(y):
                         apart = np.bitwise_count(flat[start + y] ^ flat[start + i]).sum(axis=1, dtype=np.int64)
                         close = (100 + percent) * apart <= (100 - percent) * (m[y] + m[i])
@@ -286,12 +289,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     classes = (each.where("n > 0").groupBy("digest")
                .agg(F.min(F.struct("row", "n", "sketch", "keys")).alias("x")).select("digest", "x.*"))
     classes = stored(classes, "ngram-classes")
-    posted = classes.select("row", "n", F.explode("keys").alias("key"))
-    lists = (posted.groupBy("key").agg(F.min(F.struct("row", "n")).alias("first"), F.count(F.lit(1)).alias("size"))
-             .where("size > 1").select("key", "size", F.col("first.row").alias("pivot"), F.col("first.n").alias("m")))
+    # reach: how many n-grams a set has from the key on, in the global order
+    posted = (classes.select("row", "n", F.posexplode("keys").alias("place", "key"))
+              .select("row", "n", "key", (F.col("n") - F.col("place")).alias("reach")))
+    lists = (posted.groupBy("key")
+             .agg(F.min(F.struct("row", "n", "reach")).alias("first"), F.count(F.lit(1)).alias("size"))
+             .where("size > 1").select("key", "size", F.col("first.row").alias("pivot"), F.col("first.n").alias("m"),
+                                       F.col("first.reach").alias("pivot_reach")))
     members = stored(posted.join(lists, "key"), "ngram-members")
 
-    fits = (F.lit(100) * F.least("n", "m") >= F.lit(percent) * F.greatest("n", "m"))
+    fits = F.lit(100 + percent) * F.least("reach", "pivot_reach") >= F.lit(percent) * (F.col("n") + F.col("m"))
     near = (members.where("row != pivot").where(fits)
             .select(F.col("pivot").alias("a"), F.col("row").alias("b")).distinct())
     tested = stored(_possible(near, classes, percent), "ngram-pairs")
@@ -299,7 +306,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     roots = components(links)
 
     # a group of two is done: one of them was the pivot
-    undone = members.where("size > 2").select("key", "row", "n")
+    undone = members.where("size > 2").select("key", "row", "n", "reach")
     for nearest in (True, True, False):
         placed = (undone.join(roots.withColumnRenamed("node", "row"), "row", "left")
                   .withColumn("root", F.coalesce("root", "row")))

@@ -91,8 +91,9 @@ def test_similar_documents_form_components(docs, none, size, percent):
 def test_members_of_a_crowded_key_meet_in_bounded_cells(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 20 * (ngram_join.SET_COST + 10))  # 20 sets
     roots = [0] * 150 + [1] * 60 + list(range(210, 240))
-    members = spark.createDataFrame([(7, i, r, 10, b"") for i, r in enumerate(roots)] + [(8, 0, 0, 10, b""), (8, 150, 1, 10, b"")],
-                                    "key long, row long, root long, n long, sketch binary")
+    members = spark.createDataFrame([(7, i, r, 10, 10, b"") for i, r in enumerate(roots)]
+                                    + [(8, 0, 0, 10, 10, b""), (8, 150, 1, 10, 10, b"")],
+                                    "key long, row long, root long, n long, reach long, sketch binary")
     pieces = members.groupBy("key").agg(ngram_join._cost().alias("cost"))
     cells = {}
     for r in ngram_join._in_cells(members, ngram_join._crowded(members, pieces)).collect():
@@ -103,6 +104,30 @@ def test_members_of_a_crowded_key_meet_in_bounded_cells(spark, monkeypatch):
     assert met == Counter([(7, a, b) for b in range(240) for a in range(b) if roots[a] != roots[b]] + [(8, 0, 150)])
 
 
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_links_close_to_the_threshold_are_found(spark, size, percent):
+    rng, rows = random.Random(3), []
+    for _ in range(12):
+        base = [f"w{rng.randrange(60)}" for _ in range(rng.randrange(12, 90))]
+        for _ in range(10):  # changed, cut and longer copies, some of them of other copies
+            own = list(base)
+            for _ in range(rng.randrange(3)):
+                own[rng.randrange(len(own))] = f"x{rng.randrange(60)}"
+            own = own[rng.randrange(4):] + [f"y{rng.randrange(60)}" for _ in range(rng.randrange(4))]
+            base = own if rng.random() < 0.3 else base
+            rows.append((len(rows), " ".join(own)))
+    sets = [{tuple(w[j:j + size]) for j in range(len(w) - size + 1)} for w in (t.split() for _, t in rows)]
+    label = list(range(len(rows)))
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
+            if label[a] != label[b] and 100 * len(x & y) >= percent * len(x | y):
+                low, high = sorted((label[a], label[b]))
+                label = [low if k == high else k for k in label]
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size, percent)
+    assert [r["component_id"] for r in got.orderBy("doc_id").collect()] == label
+    assert 12 < len(set(label)) < 120
+
+
 def test_families_with_a_common_passage_stay_apart(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 5 * ngram_join.SET_COST)
     rng = random.Random(8)
