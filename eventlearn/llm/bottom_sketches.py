@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from eventlearn.llm.components import components
 from eventlearn.llm.ngram_join import ngram_sets
-from eventlearn.llm.storage import read_table, stored
+from eventlearn.llm.storage import among, read_table, stored
 from eventlearn.llm.words import mixed, small_batches, utf8
 
 #: Values in a sketch.
@@ -34,8 +34,6 @@ KEPT = 64
 MISS = 1e-9
 #: Classes of values whose holders are counted together; the table of counts has this size for any input.
 CLASSES = 1 << 20
-#: Words of 64 bits in the filter that tells which documents are still needed.
-WORDS = 1 << 20
 #: Partners of one document that are read after each other in one go.
 PARTNERS = 1_000
 #: About how many n-grams a side of a cell has, each set counted with ``SET_COST`` more.
@@ -124,19 +122,6 @@ def _listed(classes: DataFrame, percent: int, holders: np.ndarray) -> DataFrame:
     return classes.select("row", "n", "sketch").mapInArrow(keys, "row long, n long, typical double, keys array<long>")
 
 
-def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Those ``rows`` that may be in ``wanted`` (by ``row``), so that the others needn't be shuffled.
-
-    Wanted rows set bits of a filter that has the same size for any input; few others fall on a set bit until
-    there are tens of millions.
-    """
-    place = F.pmod("row", F.lit(WORDS * 64))
-    word, bit = F.floor(place / 64), F.expr(f"shiftleft(1L, CAST(pmod(row, {WORDS * 64}) % 64 AS INT))")
-    bits = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return (rows.withColumn("_word", word).join(F.broadcast(bits), "_word")
-            .where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits"))
-
-
 def _estimated(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``) whose sketches allow the similarity."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +130,7 @@ def _estimated(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
                      for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    needed = _among(classes.select("row", "sketch"), pairs.select(F.explode(F.array("a", "b")).alias("row")))
+    needed = among(classes.select("row", "sketch"), pairs.select(F.explode(F.array("a", "b")).alias("row")))
     side = lambda name, sketch: needed.select(F.col("row").alias(name), F.col("sketch").alias(sketch))
     return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInArrow(keep, "a long, b long")
 
@@ -175,7 +160,7 @@ def _confirmed(rows: DataFrame, pairs: DataFrame, size: int, percent: int) -> Da
                     b.append(row)
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return (wanted.join(_among(rows.select("row", "text"), wanted), "row").repartition("a", "part")
+    return (wanted.join(among(rows.select("row", "text"), wanted), "row").repartition("a", "part")
             .sortWithinPartitions("a", "part", "turn").mapInArrow(compare, "a long, b long"))
 
 
@@ -252,7 +237,7 @@ def _with_partner(cells: DataFrame, classes: DataFrame, percent: int) -> DataFra
         return group.drop_columns("sketch").filter(pa.array(picked))
 
     members = cells.select("key", "i", "j", "row", "root", "home", "turn")
-    return (members.join(_among(classes.select("row", "sketch"), members), "row").select(*members.columns, "sketch")
+    return (members.join(among(classes.select("row", "sketch"), members), "row").select(*members.columns, "sketch")
             .groupBy("key", "i", "j").applyInArrow(pick, members.schema))
 
 
@@ -264,7 +249,7 @@ def _links_in_cells(rows: DataFrame, cells: DataFrame, size: int, percent: int)
         return pa.table({"a": pa.array([row[i] for i, _ in links], pa.int64()),
                          "b": pa.array([row[j] for _, j in links], pa.int64())})
 
-    return (cells.join(_among(rows.select("row", "text"), cells), "row").groupBy("key", "i", "j").applyInArrow(compare, "a long, b long"))
+    return (cells.join(among(rows.select("row", "text"), cells), "row").groupBy("key", "i", "j").applyInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

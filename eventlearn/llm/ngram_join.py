@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlearn.llm.components import components
-from eventlearn.llm.storage import read_table, stored
+from eventlearn.llm.storage import among, read_table, stored
 from eventlearn.llm.words import hashed_words, mixed, runs, small_batches, utf8
 
 #: N-grams that are put last in the global order, at most, and how often they are at least.
@@ -145,6 +145,7 @@ def _links(rows: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFr
     pairs = pairs.withColumn("tree", F.pmod(F.xxhash64("b"), F.floor(F.col("partners") / TREE_SETS) + 1))
     wanted = (pairs.select("a", "tree", F.col("b").alias("row"))
               .union(pairs.select("a", "tree", F.col("a").alias("row")).distinct()))
+    wanted = stored(wanted, "ngram-partners")
 
     def compare(key: tuple, group: pa.Table) -> pa.Table:
         ids = group["row"].to_numpy()
@@ -155,7 +156,7 @@ def _links(rows: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFr
         b = ids[[others[i] for i in found]] if found else ids[:0]
         return pa.table({"a": pa.array(np.full(len(b), ids[probe])), "b": pa.array(b)})
 
-    return (rows.select("row", "text").join(wanted, "row").groupBy("a", "tree")
+    return (among(rows.select("row", "text"), wanted).join(wanted, "row").groupBy("a", "tree")
             .applyInArrow(compare, "a long, b long"))
 
 
