@@ -10,16 +10,13 @@ rows are never emitted or counted twice.
 
 Two kinds of outputs are written:
 
-* append tables (the file sink with its own commit log) for deduplicated rows;
+* append tables for deduplicated rows: usage rows through the file sink with its own commit log, device
+  reports through ``clean_reports``, which also keeps those that come too late;
 * keyed tables for running counts.  The streaming aggregate runs in update
   mode; each micro-batch writes the keys it changed into a folder of its own
   (``batch=<id>``, overwritten if the batch is replayed after a failure), and
   the current table is the newest version of each key.  This is an upsert
   that needs no table format beyond Parquet.
-
-Windowed counts are emitted in update mode rather than append mode: an
-``availableNow`` run stops when the input is used up, and the watermark never
-moves past the last batch, so append mode would hold back the newest windows.
 """
 
 from __future__ import annotations
@@ -35,13 +32,9 @@ from eventlearn.operators.ordering import prefix_max
 from eventlearn.plans.usage import event_devices
 from eventlearn.session import path_exists, stable_key, work_path
 from eventlearn.sources.tables import SCHEMAS, _check_and_select, read_table, table_path
+from eventlearn.streaming.clean_reports import clean_reports, hourly_windows, keep_clean_reports, report_late
 
 SESSION_GAP_MINUTES = 30
-LATENESS = "48 hours"
-
-
-class LateRowsError(RuntimeError):
-    """A stream met rows older than its lateness allowance."""
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
@@ -79,22 +72,6 @@ def _run(writer, checkpoint: str) -> StreamingQuery:
     return query
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as too late, over its recent batches."""
-    return sum(op.get("numRowsDroppedByWatermark", 0)
-               for progress in query.recentProgress for op in progress.get("stateOperators", []))
-
-
-def _event_time(events: DataFrame) -> DataFrame:
-    # Watermarks need TIMESTAMP; the logs carry wall-clock TIMESTAMP_NTZ.  With
-    # the session zone at UTC the cast keeps the wall-clock value unchanged.
-    return events.withColumn("_event_time", F.col("timestamp").cast("timestamp"))
-
-
-def _wall_clock(col: Column) -> Column:
-    return col.cast("timestamp_ntz")
-
-
 # ---------------------------------------------------------------------------
 # keyed tables from update-mode aggregates
 
@@ -125,16 +102,6 @@ def current_rows(spark: SparkSession, path: str, key: Sequence[str], values: Seq
 # deduplication
 
 
-def dedup_events(events: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Append the first copy of each event_id.
-
-    The key state covers every event ever seen, so a re-sent report is dropped
-    however late it comes and no distinct event is lost to a lateness cut-off.
-    """
-    first = events.dropDuplicates(["event_id"])
-    return _run(first.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
-
-
 def dedup_rows(rows: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Append each distinct row once, in the order copies arrive."""
     first = rows.dropDuplicates(rows.columns)
@@ -144,8 +111,9 @@ def dedup_rows(rows: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device reports with re-sent copies dropped by event_id, written as a stream."""
     home = job_folder(spark, "event_dedup", table_path(data_dir, "device_events"))
-    dedup_events(stream_table(spark, data_dir, "device_events"), f"{home}/output", f"{home}/checkpoint")
-    return spark.read.parquet(f"{home}/output").select(*SCHEMAS["device_events"].fieldNames())
+    keep_clean_reports(stream_table(spark, data_dir, "device_events"), home)
+    report_late(spark, home)
+    return clean_reports(spark, home).select(*SCHEMAS["device_events"].fieldNames())
 
 
 def stream_app_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,36 +216,12 @@ def stream_device_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 # event-time windows
 
 
-def hourly_device_events(events: DataFrame, home: str, lateness: str = LATENESS) -> StreamingQuery:
-    """Distinct reports per device and hour of event time, upserted per micro-batch.
-
-    Copies of an event_id are dropped within the lateness allowance, and both
-    the copy state and the window state are cleared once the watermark passes
-    them, so state stays bounded by the allowance.  Rows older than the
-    allowance would be dropped by Spark; the job reports them as an error.
-    """
-    timed = _event_time(events).withWatermark("_event_time", lateness)
-    first = timed.dropDuplicatesWithinWatermark(["event_id"])
-    counts = first.groupBy("device_id", F.window("_event_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("events"))
-    shaped = counts.select("device_id", _wall_clock(F.col("w.start")).alias("window_start"),
-                           _wall_clock(F.col("w.end")).alias("window_end"), "events")
-    query = keyed_changes(shaped, f"{home}/windows", f"{home}/checkpoint")
-    dropped = rows_dropped_by_watermark(query)
-    if dropped:
-        raise LateRowsError(f"{dropped} reports arrived later than the {lateness} allowance")
-    return query
-
-
 def stream_hourly_device_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's distinct reports per hour of event time, counted from the report stream."""
     home = job_folder(spark, "hourly_device_events", table_path(data_dir, "device_events"))
-    hourly_device_events(stream_table(spark, data_dir, "device_events"), home)
-    rows = current_rows(spark, f"{home}/windows", ["device_id", "window_start"], ["window_end", "events"])
-    if rows is None:
-        return spark.createDataFrame(
-            [], "device_id BIGINT, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, events BIGINT")
-    return rows.select("device_id", "window_start", "window_end", "events")
+    keep_clean_reports(stream_table(spark, data_dir, "device_events"), home)
+    report_late(spark, home)
+    return hourly_windows(spark, home)
 
 
 def sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
@@ -309,8 +253,9 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     table.
     """
     home = job_folder(spark, "device_sessions", table_path(data_dir, "device_events"))
-    dedup_events(stream_table(spark, data_dir, "device_events"), f"{home}/events", f"{home}/checkpoint")
-    return sessions(spark.read.parquet(f"{home}/events"))
+    keep_clean_reports(stream_table(spark, data_dir, "device_events"), home)
+    report_late(spark, home)
+    return sessions(clean_reports(spark, home))
 
 
 # ---------------------------------------------------------------------------

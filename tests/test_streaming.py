@@ -3,13 +3,14 @@
 import datetime as dt
 import os
 import tempfile
+import warnings
 
 import pandas as pd
 import pytest
 from pyspark.sql import types as T
 
 from eventlearn.sources.tables import SCHEMAS
-from eventlearn.streaming import jobs
+from eventlearn.streaming import clean_reports, jobs
 from oracle import assert_same_rows, duckdb_frame
 
 CASES = [
@@ -80,6 +81,28 @@ def test_resume_after_stop_counts_each_report_once(spark, job, sql):
     assert_same_rows(job(spark, folder), _expected(FIRST_PART + SECOND_PART, sql))
 
 
+def test_late_copies_are_ignored_and_late_reports_kept_and_reported(spark):
+    folder = tempfile.mkdtemp(prefix="eventlearn-stream-test-")
+    days = lambda n: T0 + dt.timedelta(days=n)
+    # made-up reports, one file and run each: on time, five days on, then a copy and a report of the first day
+    parts = [[(1, 10, T0, 1.0, 2.0), (2, 10, T0, 1.0, 2.0), (8, 10, None, None, None)], [(3, 10, days(5), 1.0, 2.0)],
+             [(1, 10, T0, 1.0, 2.0), (3, 10, days(5), 1.0, 2.0)], [(4, 10, T0, 1.0, 2.0), (5, 10, days(4), 1.0, 2.0)]]
+    hour = dt.timedelta(hours=1)
+    counts = [{T0: 2}, {T0: 2, days(5): 1}, {T0: 2, days(5): 1}, {T0: 3, days(4): 1, days(5): 1}]
+    for part, expected in zip(parts, counts):
+        _write_part(spark, folder, part)
+        with warnings.catch_warnings(record=True) as caught:
+            warnings.simplefilter("always")
+            got = jobs.stream_hourly_device_events(spark, folder).collect()
+        assert {tuple(r) for r in got} == {(10, t, t + hour, n) for t, n in expected.items()}
+        assert any(w.category is clean_reports.LateReportsWarning for w in caught) == (part is parts[3])
+    with pytest.warns(clean_reports.LateReportsWarning, match="^1 reports"):  # again on a run without new files
+        jobs.stream_hourly_device_events(spark, folder)
+    # the first day's hour was finished, and appended once
+    home = jobs.job_folder(spark, "hourly_device_events", jobs.table_path(folder, "device_events"))
+    assert [tuple(r) for r in spark.read.parquet(f"{home}/windows").drop("batch").collect()] == [(10, T0, T0 + hour, 2)]
+
+
 def test_sessions_split_at_exact_gap(spark):
     schema = T.StructType(SCHEMAS["device_events"].fields)
     events = spark.createDataFrame(FIRST_PART[:3], schema)
