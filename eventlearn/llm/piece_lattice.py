@@ -17,6 +17,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import count
 from typing import Any
 
@@ -30,7 +31,7 @@ from eventlearn.llm.storage import read_table
 from eventlearn.llm.words import small_batches
 
 SPACE = "▁"
-#: Solved units that a task remembers.
+#: Solved units that a Python worker remembers.
 REMEMBERED = 700_000
 VOCABULARY = "piece_bpe_32k.model"
 #: Segmentations of a text that are listed, the best one included.
@@ -190,6 +191,12 @@ class PieceLattice:
         return b"".join(map(self.text.__getitem__, ids)).decode().replace(SPACE, " ")[1:]
 
 
+@lru_cache(maxsize=1)
+def _lattice(model: bytes, best: int) -> PieceLattice:
+    """A lattice that lives as long as its Python worker, so later tasks find units solved by earlier ones."""
+    return PieceLattice(model, best)
+
+
 def encoded(docs: DataFrame, model_path: str, best: int = BEST) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) with ``pieces`` (ids), ``score`` and ``decoded``, the text read back.
 
@@ -202,7 +209,7 @@ def encoded(docs: DataFrame, model_path: str, best: int = BEST) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(SparkFiles.get(name), "rb") as file:
-            lattice = PieceLattice(file.read(), best)
+            lattice = _lattice(file.read(), best)
         for batch in small_batches(batches):
             texts = batch.column("text").to_pylist()
             found = [lattice.encode(t or "") for t in texts]
