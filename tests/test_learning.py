@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from eventlearn.models import local_trees
 from eventlearn.models.evaluation import row_log_loss
 from eventlearn.models.extra_trees import ForestParams, grow_forests, predict_forests
-from eventlearn.models.local_trees import csr_from_lists, grow
+from eventlearn.models.local_trees import csr_from_lists, grow, grow_trees, score_rows
 from eventlearn.plans.targets import assign_folds, prior_log_loss, targets
 from eventlearn.sources.tables import Tables
 
@@ -135,3 +136,45 @@ def test_saved_model_scores_like_the_fitted_one(spark, data_root):
         assert len(got[device]) == len(probs)
         assert max(abs(a - b) for a, b in zip(got[device], probs)) < 1e-9
         assert abs(sum(probs) - 1.0) < 1e-6
+
+
+def _leaf(nodes, x):
+    path = ""
+    while nodes[path][0] >= 0:
+        feature, threshold, _ = nodes[path]
+        path += "0" if x.get(feature, 0.0) <= threshold else "1"
+    return nodes[path][2]
+
+
+def test_large_nodes_read_few_columns_and_grow_the_same_trees(monkeypatch):
+    rng = np.random.default_rng(4)
+    n, width, k = 600, 900, 30
+    idx = [sorted(rng.choice(width, 12, replace=False).tolist()) for _ in range(n)]
+    val = [rng.normal(size=12).tolist() for _ in range(n)]
+    y = np.array([i[0] % 3 for i in idx])
+    csr = csr_from_lists(idx, val)
+    settings = dict(n_classes=3, k=k, max_depth=12, seed=5, width=width)
+    expected = grow(*csr, y, [(t, "", 0, np.arange(n)) for t in range(3)], **settings)
+
+    read = []
+    gather = local_trees._gather
+    monkeypatch.setattr(local_trees, "_gather", lambda *a: read.append(gather(*a)) or read[-1])
+    monkeypatch.setattr(local_trees, "LARGE_NODE", 599)
+    list(grow_trees(*csr, y, [(0, "", 0)], **settings | {"max_depth": 1}))
+    assert len(read[0][0]) < n * 12 / 8  # the root reads its draws only
+
+    monkeypatch.setattr(local_trees, "LARGE_NODE", 20)
+    parts = list(grow_trees(*csr, y, [(t, "", 0) for t in range(3)], **settings))
+    got = {(t, p): (f, th, c.tolist()) for a in parts
+           for t, p, f, th, c in zip(a["tree"], a["path"], a["feature"], a["threshold"], a["counts"])}
+    assert len(got) == len(expected)
+    for node in expected.itertuples():
+        feature, threshold, counts = got[node.tree, node.path]
+        assert (feature, counts) == (node.feature, node.counts)
+        assert feature < 0 or threshold == node.threshold
+
+    sums = score_rows(expected, *csr, 3)
+    for row in range(0, n, 40):
+        x = dict(zip(idx[row], val[row]))
+        leaves = [_leaf({p: v for (t, p), v in got.items() if t == tree}, x) for tree in range(3)]
+        assert np.allclose(sums[row], sum(np.array(c) / sum(c) for c in leaves))
