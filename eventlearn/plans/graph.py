@@ -1,14 +1,9 @@
 """The app co-usage graph: pair counts, connected components and random-walk rank.
 
-Pair counts are the product XᵀX of the device-by-app usage matrix, computed
-blockwise instead of by listing every pair of apps on every device (a device
-with a thousand apps would list half a million pairs).  Only apps used by at
-least ``min_devices`` devices can be in a qualifying pair, so the matrix is
-first cut to those columns.  Rows of X are split into device blocks and
-columns into app blocks; one task multiplies the dense 0/1 slices of one
-device block for one pair of app blocks with NumPy and emits the non-zero
-counts, and a sum over device blocks finishes the product.  Each task's
-memory is bounded by the block sizes, whatever the data size.
+Only apps used by at least ``min_devices`` devices can be in a qualifying
+pair, so each device lists the pairs of those apps alone.  The pairs are
+counted within each task before they are shuffled, so the shuffle grows with
+the different pairs and no task holds more than one device's apps.
 
 Components and ranks iterate joins over the edge table; every round's small
 vertex table is written to the work folder, which bounds lineage and
@@ -17,93 +12,35 @@ survives lost executors.
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from eventlearn.operators.ordering import dense_codes
 from eventlearn.plans.reports import device_apps
 from eventlearn.session import fresh_work_path
 from eventlearn.sources.tables import Tables
 
 MIN_SHARED_DEVICES = 20
-APP_BLOCK = 2048
-DEVICE_BLOCK = 50_000
 DAMPING = 0.85
 TOLERANCE = 1e-10
 
-_PAIR_SCHEMA = T.StructType([
-    T.StructField("code_a", T.IntegerType()),
-    T.StructField("code_b", T.IntegerType()),
-    T.StructField("devices", T.LongType()),
-])
-
-
-def _block_product_fn(app_block: int, keep_min: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        bi = int(pdf["bi"].iloc[0])
-        bj = int(pdf["bj"].iloc[0])
-        devices, dev_idx = np.unique(pdf["device_id"].to_numpy(), return_inverse=True)
-        left = pdf["side"].to_numpy() == 0
-        a = np.zeros((len(devices), app_block), dtype=np.float32)
-        a[dev_idx[left], pdf["local"].to_numpy()[left]] = 1.0
-        if bi == bj:
-            b = a
-        else:
-            b = np.zeros((len(devices), app_block), dtype=np.float32)
-            b[dev_idx[~left], pdf["local"].to_numpy()[~left]] = 1.0
-        prod = (a.T @ b).astype(np.int64)
-        if bi == bj:
-            prod = np.triu(prod, k=1)
-        ia, ib = np.nonzero(prod >= max(keep_min, 1))
-        return pd.DataFrame({"code_a": (ia + bi * app_block).astype(np.int32),
-                             "code_b": (ib + bj * app_block).astype(np.int32),
-                             "devices": prod[ia, ib]})
-    return run
-
-
-def cousage_pairs(pairs: DataFrame, min_devices: int = MIN_SHARED_DEVICES, app_block: int = APP_BLOCK,
-                  device_block: int = DEVICE_BLOCK) -> DataFrame:
+
+def cousage_pairs(pairs: DataFrame, min_devices: int = MIN_SHARED_DEVICES) -> DataFrame:
     """(app_a, app_b, devices, jaccard) for app pairs shared by at least ``min_devices`` devices.
 
     ``pairs`` holds distinct (device_id, app_id).
     """
-    spark = pairs.sparkSession
     reach = pairs.groupBy("app_id").agg(F.count(F.lit(1)).alias("reach"))
     popular = reach.where(F.col("reach") >= min_devices)
-    codes = dense_codes(popular, "app_id")
-    n_apps = codes.count()
-    if n_apps < 2:
-        return spark.createDataFrame([], "app_a bigint, app_b bigint, devices bigint, jaccard double")
-    n_devices = pairs.select("device_id").distinct().count()
-    d_blocks = max(1, math.ceil(n_devices / device_block))
-    a_blocks = max(1, math.ceil(n_apps / app_block))
-    x = (pairs.join(codes, "app_id")
-         .select("device_id", (F.col("code") / app_block).cast("int").alias("blk"),
-                 F.pmod(F.col("code"), F.lit(app_block)).alias("local"),
-                 F.pmod(F.xxhash64("device_id"), F.lit(d_blocks)).cast("int").alias("db")))
-    # a row of app block k joins block pairs (k, j >= k) on the left and (i <= k, k) on the right
-    as_left = x.select("device_id", "local", "db", F.col("blk").alias("bi"),
-                       F.explode(F.sequence("blk", F.lit(a_blocks - 1))).alias("bj"), F.lit(0).alias("side"))
-    as_right = x.select("device_id", "local", "db",
-                        F.explode(F.sequence(F.lit(0), F.col("blk"))).alias("bi"), F.col("blk").alias("bj"),
-                        F.lit(1).alias("side")).where(F.col("bi") < F.col("bj"))
-    tasks = as_left.unionByName(as_right)
-    keep = min_devices if d_blocks == 1 else 1
-    partial = tasks.groupBy("db", "bi", "bj").applyInPandas(_block_product_fn(app_block, keep), _PAIR_SCHEMA)
-    summed = partial.groupBy("code_a", "code_b").agg(F.sum("devices").alias("devices")).where(
+    apps = pairs.join(popular, "app_id", "left_semi").groupBy("device_id").agg(
+        F.sort_array(F.collect_list("app_id")).alias("apps"))
+    later = F.slice("apps", F.col("at") + 2, F.size("apps"))
+    listed = apps.select("apps", F.posexplode("apps").alias("at", "app_a")).select("app_a", F.explode(later).alias("app_b"))
+    summed = listed.groupBy("app_a", "app_b").agg(F.count(F.lit(1)).alias("devices")).where(
         F.col("devices") >= min_devices)
-    ca = codes.select(F.col("code").alias("code_a"), F.col("app_id").alias("app_a"))
-    cb = codes.select(F.col("code").alias("code_b"), F.col("app_id").alias("app_b"))
     ra = popular.select(F.col("app_id").alias("app_a"), F.col("reach").alias("ra"))
     rb = popular.select(F.col("app_id").alias("app_b"), F.col("reach").alias("rb"))
-    out = summed.join(ca, "code_a").join(cb, "code_b").join(ra, "app_a").join(rb, "app_b")
-    return out.select("app_a", "app_b", F.col("devices").cast("bigint"),
-                      (F.col("devices") / (F.col("ra") + F.col("rb") - F.col("devices"))).alias("jaccard"))
+    return summed.join(ra, "app_a").join(rb, "app_b").select(
+        "app_a", "app_b", "devices", (F.col("devices") / (F.col("ra") + F.col("rb") - F.col("devices"))).alias("jaccard"))
 
 
 def cousage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
