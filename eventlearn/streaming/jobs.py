@@ -10,8 +10,8 @@ rows are never emitted or counted twice.
 
 Two kinds of outputs are written:
 
-* append tables for deduplicated rows: usage rows through the file sink with its own commit log, device
-  reports through ``clean_reports``, which also keeps those that come too late;
+* append tables for deduplicated rows: each micro-batch is compared with what is stored already.  Device
+  reports go through ``clean_reports``, which also keeps those that come too late;
 * keyed tables for running counts.  The streaming aggregate runs in update
   mode; each micro-batch writes the keys it changed into a folder of its own
   (``batch=<id>``, overwritten if the batch is replayed after a failure), and
@@ -102,10 +102,32 @@ def current_rows(spark: SparkSession, path: str, key: Sequence[str], values: Seq
 # deduplication
 
 
+def keep_new_rows(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store the distinct usage rows of a micro-batch that no earlier one has stored below ``path``; return them.
+
+    Only stored rows of the batch's own range of reports are compared, and no state grows with the stream.
+    """
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates()
+    if batch_id and path_exists(spark, path):
+        low, high = batch.agg(F.min("event_id"), F.max("event_id")).first()
+        stored = spark.read.schema(f"{_columns(batch)}, batch BIGINT").parquet(path).where(
+            (F.col("batch") < batch_id) & (F.col("event_id").between(low, high) | F.col("event_id").isNull()))
+        known = stored.select(*[F.col(c).alias(f"_{c}") for c in batch.columns])
+        fresh = fresh.join(known, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in batch.columns], "left_anti")
+    fresh.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    return spark.read.schema(_columns(batch)).parquet(f"{path}/batch={batch_id}")
+
+
+def _columns(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
 def dedup_rows(rows: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Append each distinct row once, in the order copies arrive."""
-    first = rows.dropDuplicates(rows.columns)
-    return _run(first.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keep_new_rows(batch, batch_id, output)
+    return _run(rows.writeStream.foreachBatch(write), checkpoint)
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +141,8 @@ def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_app_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage rows with exact copies dropped before they reach downstream tables."""
     home = job_folder(spark, "app_event_dedup", table_path(data_dir, "app_events"))
-    dedup_rows(stream_table(spark, data_dir, "app_events"), f"{home}/output", f"{home}/checkpoint")
-    return spark.read.parquet(f"{home}/output").select(*SCHEMAS["app_events"].fieldNames())
+    dedup_rows(stream_table(spark, data_dir, "app_events"), f"{home}/rows", f"{home}/rows_checkpoint")
+    return spark.read.parquet(f"{home}/rows").select(*SCHEMAS["app_events"].fieldNames())
 
 
 # ---------------------------------------------------------------------------
@@ -130,17 +152,21 @@ def stream_app_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_usage_totals(app_events: DataFrame, home: str) -> None:
     """Keep rows, active rows and distinct events per app as usage rows arrive.
 
-    Two streams share the source: one counts every row, the other first drops
-    repeated (app_id, event_id) pairs and counts what is left.  Both aggregate
-    partially before their shuffle, so a hot app costs one row per map task.
+    Two streams share the source: one counts every row, the other stores new
+    (app_id, event_id) pairs and adds up how many each micro-batch brought.  Both
+    aggregate partially before their shuffle, so a hot app costs one row per map task.
     """
     counts = app_events.groupBy("app_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.when(F.col("is_active") == 1, 1).otherwise(0)).cast("bigint").alias("active_rows"))
     keyed_changes(counts, f"{home}/counts", f"{home}/counts_checkpoint")
-    distinct_events = (app_events.select("app_id", "event_id").dropDuplicates()
-                       .groupBy("app_id").agg(F.count(F.lit(1)).alias("events")))
-    keyed_changes(distinct_events, f"{home}/events", f"{home}/events_checkpoint")
+
+    def add_events(batch: DataFrame, batch_id: int) -> None:
+        pairs = keep_new_rows(batch, batch_id, f"{home}/pairs")
+        _write_changes(f"{home}/new_events")(
+            pairs.groupBy("app_id").agg(F.count(F.lit(1)).alias("events")), batch_id)
+
+    _run(app_events.select("app_id", "event_id").writeStream.foreachBatch(add_events), f"{home}/pairs_checkpoint")
 
 
 def stream_app_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,9 +174,9 @@ def stream_app_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     home = job_folder(spark, "app_usage_totals", table_path(data_dir, "app_events"))
     app_usage_totals(stream_table(spark, data_dir, "app_events"), home)
     counts = current_rows(spark, f"{home}/counts", ["app_id"], ["rows", "active_rows"])
-    events = current_rows(spark, f"{home}/events", ["app_id"], ["events"])
     if counts is None:
         return spark.createDataFrame([], "app_id BIGINT, rows BIGINT, active_rows BIGINT, events BIGINT")
+    events = spark.read.parquet(f"{home}/new_events").groupBy("app_id").agg(F.sum("events").alias("events"))
     return counts.join(events, "app_id").select("app_id", "rows", "active_rows", "events")
 
 

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import types as T
 
+from eventlearn.session import path_exists
 from eventlearn.sources.tables import SCHEMAS
 from eventlearn.streaming import clean_reports, jobs
 from oracle import assert_same_rows, duckdb_frame
@@ -134,3 +135,18 @@ def test_late_event_audit_matches_row_by_row_scan(spark, data_root):
     have = {(None if pd.isna(r.hour) else pd.Timestamp(r.hour)): (r.reports, r.late_reports)
             for r in got.itertuples()}
     assert have == want
+
+
+def test_usage_rows_that_come_again_later_count_once(spark):
+    folder = tempfile.mkdtemp(prefix="usage-", dir=tempfile.gettempdir())
+    columns = "event_id long, app_id long, is_installed int, is_active int"
+    parts = [[(1, 7, 1, 0), (1, 7, 1, 0), (5, 7, 1, 1)], [(5, 7, 1, 1), (1, 7, 1, 1), (9, 8, 1, 0)], [(1, 7, 1, 0)]]
+    for rows in parts:
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{folder}/app_events.parquet")
+        kept = jobs.stream_app_event_dedup(spark, folder)
+        totals = jobs.stream_app_usage_totals(spark, folder)
+    assert sorted(map(tuple, kept.collect())) == sorted({row for rows in parts for row in rows})
+    assert sorted(map(tuple, totals.collect())) == [(7, 6, 3, 2), (8, 1, 0, 1)]
+    # distinct rows are stored, not held in the memory of the executors
+    home = jobs.job_folder(spark, "app_event_dedup", f"{folder}/app_events.parquet")
+    assert path_exists(spark, f"{home}/rows/batch=2") and not path_exists(spark, f"{home}/rows_checkpoint/state")
