@@ -81,3 +81,10 @@ def test_gender_and_age_outputs_cover_every_test_device(spark, data_root):
     assert ages.where((F.col("age_estimate") < ages_in[0]) | (F.col("age_estimate") > ages_in[1])).count() == 0
     assert male.where((F.col("p_male") < 0) | (F.col("p_male") > 1) | F.col("p_male").isNull()).count() == 0
     assert tests.join(male, "device_id", "left_anti").count() == 0
+
+
+def test_rows_of_fits_lie_in_one_partition_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = linear.kept_for_fits(spark.range(1000, numPartitions=10 * cores))
+    assert rows.rdd.getNumPartitions() == cores and rows.count() == 1000
+    rows.unpersist()
