@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventlearn.models import local_trees
+from eventlearn.models import extra_trees, local_trees
 from eventlearn.models.evaluation import row_log_loss
 from eventlearn.models.extra_trees import ForestParams, grow_forests, predict_forests
 from eventlearn.models.local_trees import csr_from_lists, grow, grow_trees, score_rows
@@ -75,6 +75,28 @@ def test_forest_does_not_depend_on_local_bound(spark):
     assert all(list(x) == list(z) for x, z in zip(a["counts"], b["counts"]))
 
 
+def test_equal_rows_count_once_towards_the_local_bound(spark, monkeypatch):
+    y, idx, val = _planted()
+    copies = 5
+    rows = [(1, c * len(y) + i, int(y[i]), idx[i], val[i]) for c in range(copies) for i in range(len(y))]
+    schema = "fit int, row long, label int, indices array<int>, values array<double>"
+    params = ForestParams(n_trees=3, max_depth=5, seed=7, tasks=4, local_rows=len(y))
+    single = grow_forests(spark.createDataFrame(rows[:len(y)], schema), 3, 60, params).toPandas()
+    monkeypatch.setattr(extra_trees, "_split_level", lambda *a: pytest.fail("split through tables"))
+    df = spark.createDataFrame(rows, schema)
+    nodes = grow_forests(df, 3, 60, params)
+    got = {(n.tree, n.path): n for n in nodes.toPandas().itertuples()}
+    assert len(got) == len(single)
+    for node in single.itertuples():
+        same = got[node.tree, node.path]
+        assert same.feature == node.feature
+        assert [copies * c for c in node.counts] == list(same.counts)
+    scores = predict_forests(nodes, df, 3, params).toPandas()
+    assert sorted(scores["row"]) == list(range(copies * len(y)))
+    by_row = scores.set_index("row")["probability"]
+    assert all(list(by_row[i]) == list(by_row[i + len(y)]) for i in range(len(y)))
+
+
 def test_forest_learns_planted_signal_and_scores_once(spark):
     y, idx, val = _planted(n=400)
     train = [(1, i, int(y[i]), idx[i], val[i]) for i in range(300)]
