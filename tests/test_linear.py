@@ -1,5 +1,6 @@
 """Linear out-of-fold baselines and the LibSVM round trip of the feature matrix."""
 
+import math
 import os
 
 import pytest
@@ -88,3 +89,13 @@ def test_rows_of_fits_lie_in_one_partition_per_core(spark):
     rows = linear.kept_for_fits(spark.range(1000, numPartitions=10 * cores))
     assert rows.rdd.getNumPartitions() == cores and rows.count() == 1000
     rows.unpersist()
+
+
+def test_tempered_probabilities_compute_each_exponential_once(spark):
+    raw = [-3.0, -1.0, -2.5]
+    priors = [-0.5, -1.5, -2.0]
+    probability = linear.tempered(F.col("raw"), priors, F.col("temperature"))
+    row = spark.createDataFrame([(raw, 4.0)], "raw array<double>, temperature double").select(probability).first()
+    odds = [math.exp(p + (r - p) / 4.0) for r, p in zip(raw, priors)]
+    assert row[0] == pytest.approx([o / sum(odds) for o in odds])
+    assert str(probability).lower().count("exp(") == 1
