@@ -4,7 +4,9 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from eventlearn.models import extra_trees, local_trees
@@ -97,6 +99,15 @@ def test_equal_rows_count_once_towards_the_local_bound(spark, monkeypatch):
     assert all(list(by_row[i]) == list(by_row[i + len(y)]) for i in range(len(y)))
 
 
+def test_each_growing_group_has_a_task_of_its_own(spark):
+    groups = extra_trees._one_task_each(spark.range(70).select((F.col("id") % 35).cast("int").alias("group")), 35)
+    tasks = groups.applyInArrow(
+        lambda rows: pa.table({"task": [TaskContext.get().partitionId()], "n": [rows.num_rows]}), "task long, n long")
+    got = tasks.toPandas()
+    assert sorted(got["task"]) == list(range(35))
+    assert set(got["n"]) == {2}
+
+
 def test_forest_learns_planted_signal_and_scores_once(spark):
     y, idx, val = _planted(n=400)
     train = [(1, i, int(y[i]), idx[i], val[i]) for i in range(300)]
