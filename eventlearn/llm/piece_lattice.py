@@ -5,8 +5,8 @@ start to every place.  A search from the end backwards uses these scores as its
 still to come; they are exact, so complete segmentations leave the queue best first (A*).
 
 No piece goes on beyond the white space before a word, nor joins, say, a letter to a comma.  So a text
-is a chain of units, each with a lattice of its own; frequent units are solved once.  The n best texts are put together from the n best
-of each unit.
+is a chain of units, each with a lattice of its own; frequent units are solved once, and new units of plain
+characters many at a time.  The n best texts are put together from the n best of each unit.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import math
 import os
 import re
 from array import array
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import count
@@ -32,7 +33,12 @@ from eventlearn.llm.words import small_batches
 
 SPACE = "▁"
 #: Solved units that a Python worker remembers.
-REMEMBERED = 700_000
+REMEMBERED = 300_000
+#: Units of so many characters are not remembered.
+LONG_UNIT = 64
+#: Characters of the texts whose new units are solved together.
+TOGETHER = 500_000
+PLAIN = 160
 VOCABULARY = "piece_bpe_32k.model"
 #: Segmentations of a text that are listed, the best one included.
 BEST = 5
@@ -47,7 +53,7 @@ class _Solved(dict):
 
     def __missing__(self, unit: str) -> Any:
         found = self.solve(unit)
-        if len(unit) < 64:
+        if len(unit) < LONG_UNIT:
             self[unit] = found
         return found
 
@@ -69,6 +75,29 @@ def _units(pieces: Iterable[str]) -> re.Pattern:
     return re.compile(f"{SPACE}*(?:{runs})|{SPACE}+", re.DOTALL)
 
 
+class _PlainPieces:
+    """The pieces of plain characters, as a table that leads from beginning to beginning of a piece.
+
+    Plain are the ``PLAIN`` most frequent characters that are pieces themselves.  State 0 is no beginning of a
+    piece, state 1 the empty one.
+    """
+
+    def __init__(self, beginnings: dict[str, float], pieces: dict[str, tuple[int, float]]):
+        letters = [c for c, _ in Counter("".join(pieces)).most_common() if c in pieces][:PLAIN]
+        self.column = np.zeros(max(map(ord, letters), default=0) + 1, np.int16)
+        self.column[[ord(c) for c in letters]] = np.arange(len(letters))
+        self.only = re.compile(f"[{re.escape(''.join(letters))}]+" if letters else "(?!)").fullmatch
+        state = {"": 1} | {b: i for i, b in enumerate(filter(self.only, beginnings), 2)}
+        self.next = np.zeros((len(state) + 1, len(letters)), np.int32)
+        self.score = np.full(len(state) + 1, -np.inf)
+        self.id = np.zeros(len(state) + 1, np.uint16)
+        for beginning, i in state.items():
+            if beginning:
+                self.next[state[beginning[:-1]], self.column[ord(beginning[-1])]] = i
+            if beginning in pieces:
+                self.id[i], self.score[i] = pieces[beginning]
+
+
 class PieceLattice:
     """The lattice of one vocabulary; ``model`` is the file's content."""
 
@@ -91,6 +120,7 @@ class PieceLattice:
         # the score of every beginning of a piece, lowest if it is no piece itself
         self.beginnings = ({p[:i]: float("-inf") for p in self.pieces for i in range(1, len(p))}
                            | {p: score for p, (_, score) in self.pieces.items()})
+        self.plain = _PlainPieces(self.beginnings, self.pieces)
 
     def solve(self, unit: str, n: int) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of a unit: score and piece ids, two bytes each."""
@@ -155,12 +185,69 @@ class PieceLattice:
             place = start
         return ahead[size], array("H", ids[::-1]).tobytes(), ahead[size] - second[size]
 
-    def encode(self, text: str) -> list[tuple[float, array]]:
-        """The best segmentations of ``text``, best first; an empty text has one without pieces."""
+    def solve_many(self, units: list[str]) -> Iterator[tuple[float, bytes, float]]:
+        """``solve_best`` of each unit; all are plain, and longer ones come first.  They take each step together."""
+        plain, n = self.plain, len(units)
+        size = np.fromiter(map(len, units), np.int64, n)
+        letters = plain.column[np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)]
+        begin, longest = np.cumsum(size) - size, int(size[0])
+        ahead, second = np.full((longest + 1, n), -np.inf), np.full((longest + 1, n), -np.inf)
+        back, piece = np.zeros((longest + 1, n), np.int64), np.zeros((longest + 1, n), np.uint16)
+        ahead[0] = 0.0
+        for start in range(longest):
+            unit, end = np.arange(np.searchsorted(-size, -start)), start
+            state = np.ones(len(unit), np.int32)
+            while len(unit):
+                state = plain.next[state, letters[begin[unit] + end]]
+                end += 1
+                score = plain.score[state]
+                total, best = ahead[start, unit] + score, ahead[end, unit]
+                better = total > best
+                second[end, unit] = np.where(better, np.maximum(best, second[start, unit] + score),
+                                             np.maximum(second[end, unit], total))
+                won = unit[better]
+                ahead[end, won], back[end, won], piece[end, won] = total[better], start, plain.id[state[better]]
+                on = (state > 0) & (size[unit] > end)
+                unit, state = unit[on], state[on]
+        ids, place, unit, column = np.zeros((n, longest), np.uint16), size.copy(), np.arange(n), longest
+        count = np.zeros(n, np.int64)
+        while len(unit):
+            column -= 1
+            ids[unit, column] = piece[place[unit], unit]
+            place[unit] = back[place[unit], unit]
+            count[unit] += 1
+            unit = unit[place[unit] > 0]
+        data, ends = ids.tobytes(), 2 * longest * np.arange(1, n + 1)
+        score = ahead[size, np.arange(n)]
+        return zip(score.tolist(), [data[a:b] for a, b in zip((ends - 2 * count).tolist(), ends.tolist())],
+                   (score - second[size, np.arange(n)]).tolist())
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[list[tuple[float, array]]]:
+        """``encode`` of each text."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(self.units.findall((" " + text).replace(" ", SPACE)) if text else [])
+            size += len(text)
+            if size >= TOGETHER:
+                yield from self._encode_units(waiting)
+                waiting, size = [], 0
+        yield from self._encode_units(waiting)
+
+    def _encode_units(self, texts: list[list[str]]) -> Iterator[list[tuple[float, array]]]:
         if len(self.known) + len(self.ways) > REMEMBERED:
             self.known.clear()
             self.ways.clear()
-        units = self.units.findall((" " + text).replace(" ", SPACE)) if text else []
+        new = set().union(*texts).difference(self.known)
+        plain = sorted((u for u in new if len(u) < LONG_UNIT and self.plain.only(u)), key=len, reverse=True)
+        if plain:
+            self.known.update(zip(plain, self.solve_many(plain)))
+        return map(self._best_texts, texts)
+
+    def encode(self, text: str) -> list[tuple[float, array]]:
+        """The best segmentations of ``text``, best first; an empty text has one without pieces."""
+        return next(self.encode_all([text]))
+
+    def _best_texts(self, units: list[str]) -> list[tuple[float, array]]:
         scores, parts, losses = zip(*map(self.known.__getitem__, units)) if units else ((), (), ())
         total = sum(scores)
         if self.best == 1:
@@ -212,7 +299,7 @@ def encoded(docs: DataFrame, model_path: str, best: int = BEST) -> DataFrame:
             lattice = _lattice(file.read(), best)
         for batch in small_batches(batches):
             texts = batch.column("text").to_pylist()
-            found = [lattice.encode(t or "") for t in texts]
+            found = list(lattice.encode_all(t or "" for t in texts))
             yield pa.record_batch([
                 batch.column("doc_id"),
                 _lists([f[0][1] for f in found]), pa.array([f[0][0] for f in found], pa.float64()),
