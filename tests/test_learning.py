@@ -125,6 +125,26 @@ def test_forest_learns_planted_signal_and_scores_once(spark):
     assert (probs.argmax(axis=1) == truth).mean() > 0.55
 
 
+def test_trees_are_copied_for_blocks_of_a_fits_own_rows():
+    params = ForestParams(n_trees=400, score_block_rows=100)
+    assert extra_trees._score_grid([90] * 5, params, 40) == (1, 8)
+    assert extra_trees._score_grid([250], params, 30) == (3, 10)
+    assert extra_trees._score_grid([], params, 8) == (1, 8)
+
+
+def test_scores_do_not_depend_on_blocks_and_batches(spark):
+    y, idx, val = _planted()
+    rows = [(f, i, int(y[i]), idx[i], val[i]) for f in (1, 2) for i in range(f, len(y))]
+    df = spark.createDataFrame(rows, "fit int, row long, label int, indices array<int>, values array<double>")
+    settings = dict(n_trees=5, max_depth=8, seed=7)
+    nodes = grow_forests(df, 3, 60, ForestParams(tasks=2, **settings))
+    whole = predict_forests(nodes, df, 3, ForestParams(tasks=1, **settings)).toPandas()
+    cut = predict_forests(nodes, df, 3, ForestParams(tasks=24, score_block_rows=70, **settings)).toPandas()
+    both = whole.merge(cut, on=["fit", "row"])
+    assert len(both) == len(whole) == len(cut) == len(rows)
+    assert np.allclose(np.vstack(both["probability_x"]), np.vstack(both["probability_y"]), rtol=0, atol=1e-12)
+
+
 def test_depth_limit_and_chain(spark):
     # 100 rows, one private feature each, alternating labels: growth stops at the depth limit
     n = 100
