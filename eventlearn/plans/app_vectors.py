@@ -34,6 +34,10 @@ def app_vectors(counts: DataFrame, dimensions: int = DIMENSIONS, min_devices: in
     floats depend on the order in which blocks arrive.
     """
     spark = counts.sparkSession
+    # stored, as four steps need them and each would join usage to reports again
+    stored = fresh_work_path(spark, "app_vector_counts")
+    counts.select("device_id", "app_id", "weight").write.parquet(stored)
+    counts = spark.read.parquet(stored)
     reach = counts.groupBy("app_id").agg(F.count(F.lit(1)).alias("devices")).where(F.col("devices") >= min_devices)
     apps = dense_codes(reach, "app_id").join(reach, "app_id")
     devices = dense_codes(counts, "device_id", code_col="user")

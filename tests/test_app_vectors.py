@@ -37,3 +37,17 @@ def test_usage_log(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     rows = app_label_embedding(spark, data_dir).collect()
     assert rows and all(r["devices"] >= 3 and len(r["vector"]) == 16 for r in rows)
+
+
+def test_counts_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(d, a, 1.0) for d in range(12) for a in range(4)],
+                                 "device_id long, app_id long, weight double")
+    assert app_vectors(rows.mapInArrow(counted, rows.schema), dimensions=2).count() == 4
+    assert computed.value == 48
